@@ -47,11 +47,15 @@ def one_hot_encode(df: DataFrame, col: str, vocabulary: DataFrame, out: str) ->
     """Indicator array over the vocabulary in code order; unseen or NULL values are all zeros.
 
     The vocabulary (distinct category values) is folded into one sorted array by a scalar
-    subquery and compared element by element, so no per-row join is needed.
+    subquery; each row looks up its position there, so no per-row join is needed.
     """
     values = vocabulary.select(F.transform(F.array_sort(F.collect_list(F.struct("_code", "_value"))),
                                            lambda s: s["_value"])).scalar()
-    return df.withColumn(out, F.transform(values, lambda v: F.when(F.col(col) == v, 1).otherwise(0)))
+    staged = df.withColumn("_pos", F.coalesce(F.array_position(values, F.col(col)), F.lit(0)))
+    staged = staged.withColumn("_size", F.size(values))
+    vec = F.when(F.col("_size") == 0, F.array().cast("array<int>")).otherwise(
+        F.transform(F.sequence(F.lit(1), F.col("_size")), lambda i: F.when(i == F.col("_pos"), 1).otherwise(0)))
+    return staged.withColumn(out, vec).drop("_pos", "_size")
 
 
 def minmax_bounds(df: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -17,9 +17,9 @@ broadcast joins against that small table. Spine rows are then unioned into the p
 rows without measures and every feature is computed in one ``select`` over
 ``Window.partitionBy(entity).orderBy(position)`` with range frames: one shuffle and one sort
 for all features of a panel. A panel is unique on (date, entity), so one entity's partition
-holds at most 2T rows however skewed the feed is. Sums, counts and means subtract two
-running totals (exact decimals), so their cost does not grow with N; the other reducers use
-sliding frames.
+holds at most 2T rows however skewed the feed is. Sums, counts and means over long windows
+subtract two exact running totals (decimals), so their cost does not grow with N; short
+windows and the other reducers use sliding frames.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ class Feature:
     ``reducer`` is one of ``mean``, ``sum``, ``count``, ``max``, ``min``, ``var``, ``median``,
     ``quantile`` (with ``q``), ``lag`` (``n`` is the lag), ``changes`` (adjacent changes),
     ``lastmean`` (mean over exactly N positions, else the value at position 1) or ``custom``
-    (``agg`` maps a column to an aggregate over the window).
+    (``agg(column, window)`` returns a Column built from aggregates placed over ``window``,
+    e.g. ``F.percentile(c, .75).over(w) - F.percentile(c, .25).over(w)``; a grouped-aggregate
+    pandas UDF works the same way).
     """
 
     column: str
@@ -51,7 +53,7 @@ class Feature:
     fill: float | None = None
     name: str | None = None
     q: float | None = None
-    agg: Callable[[Column], Column] | None = None
+    agg: Callable[[Column, object], Column] | None = None
 
     @property
     def out(self) -> str:
@@ -93,26 +95,56 @@ def _grow(w, upper: int):
     return w.rangeBetween(UNBOUNDED, upper)
 
 
-def _window_total(x: Column, w, n: int) -> tuple[Column, Column]:
-    """Exact sum and non-null count over the last ``n`` positions via two running totals."""
-    xd = x.cast(SUM_TYPE)
-    s_now, s_old = F.sum(xd).over(_grow(w, 0)), F.sum(xd).over(_grow(w, -n))
-    c_now, c_old = F.count(x).over(_grow(w, 0)), F.count(x).over(_grow(w, -n))
-    total = F.coalesce(s_now, F.lit(0).cast(SUM_TYPE)) - F.coalesce(s_old, F.lit(0).cast(SUM_TYPE))
-    count = c_now - F.coalesce(c_old, F.lit(0))
-    return total, count
+# Windows up to this many positions use a sliding frame (a direct sum of at most this many
+# values); longer ones subtract two exact running totals, whose cost does not grow with N.
+SLIDING_MAX = 32
 
 
-def _feature_expr(f: Feature, w, value_at_1: dict[str, Column]) -> Column:
+class _Totals:
+    """Running sums and non-null counts shared by every long-window feature of a column.
+
+    ``sum(c) over (unbounded preceding .. -N)`` is a growing frame that Spark maintains
+    incrementally, so each (column, offset) pair costs O(1) per row; pairs are computed once
+    in a first projection and reused by all features that need them.
+    """
+
+    def __init__(self, w):
+        self.w = w
+        self.cols: dict[str, Column] = {}
+
+    def _get(self, kind: str, c: str, upper: int) -> Column:
+        name = f"__{kind}_{c}_{-upper}"
+        if name not in self.cols:
+            x = F.col(c)
+            frame = self.w.rangeBetween(UNBOUNDED, upper)
+            self.cols[name] = (F.sum(x.cast(SUM_TYPE)) if kind == "s" else F.count(x)).over(frame)
+        return F.col(name)
+
+    def window(self, c: str, n: int) -> tuple[Column, Column]:
+        zero = F.lit(0).cast(SUM_TYPE)
+        total = F.coalesce(self._get("s", c, 0), zero) - F.coalesce(self._get("s", c, -n), zero)
+        count = self._get("c", c, 0) - F.coalesce(self._get("c", c, -n), F.lit(0))
+        return total, count
+
+
+def _sum_count_mean(f: Feature, w, totals: _Totals) -> Column:
+    x = F.col(f.column)
+    if f.n <= SLIDING_MAX:
+        frame = w.rangeBetween(1 - f.n, 0)
+        total, count = F.sum(x).over(frame), F.count(x).over(frame)
+        mean = F.avg(x).over(frame)
+    else:
+        total, count = totals.window(f.column, f.n)
+        mean = F.when(count > 0, (total / count).cast("double"))
+        total = total.cast("double")
+    return {"sum": total, "count": count, "mean": mean}[f.reducer]
+
+
+def _feature_expr(f: Feature, w, value_at_1: dict[str, Column], totals: _Totals) -> Column:
     x = F.col(f.column)
     k = F.col("_k")
     if f.reducer in ("sum", "count", "mean"):
-        total, count = _window_total(x, w, f.n)
-        if f.reducer == "sum":
-            return total.cast("double")
-        if f.reducer == "count":
-            return count
-        return F.when(count > 0, (total / count).cast("double"))
+        return _sum_count_mean(f, w, totals)
     frame = w.rangeBetween(1 - f.n, 0)
     if f.reducer == "max":
         return F.max(x).over(frame)
@@ -125,13 +157,12 @@ def _feature_expr(f: Feature, w, value_at_1: dict[str, Column]) -> Column:
     if f.reducer == "quantile":
         return F.percentile(x, f.q).over(frame)
     if f.reducer == "custom":
-        return f.agg(x).over(frame)
+        return f.agg(x, frame)
     if f.reducer == "lag":
         at = F.max(x).over(w.rangeBetween(1 - f.n, 1 - f.n))
         return F.when(k - f.n + 1 >= 1, at).otherwise(value_at_1[f.column])
     if f.reducer == "lastmean":
-        total, count = _window_total(x, w, f.n)
-        mean = F.when(count > 0, (total / count).cast("double"))
+        mean = _sum_count_mean(Feature(f.column, "mean", f.n), w, totals)
         return F.when(k >= f.n, mean).otherwise(value_at_1[f.column])
     raise ValueError(f"unknown reducer {f.reducer}")
 
@@ -212,15 +243,19 @@ def point_in_time(panel: DataFrame, spine: DataFrame, entity: str | Sequence[str
     whole = Window.partitionBy(*ent)
     value_at_1 = {c: F.max(F.when((F.col("_k") == 1) & ~F.col("_spine"), F.col(c))).over(whole)
                   for c in {f.column for f in features if f.reducer in ("lag", "lastmean")}}
+    totals = _Totals(w)
     exprs = []
     for f in features:
         if f.reducer == "changes":
             i = change_feats.index(f)
             e = F.sum(F.col(f"_chg{i}")).over(w.rangeBetween(2 - f.n, 0))
         else:
-            e = _feature_expr(f, w, value_at_1)
+            e = _feature_expr(f, w, value_at_1, totals)
         exprs.append(e.alias(f"__{f.out}"))
-    computed = rows.select("_spine", "_q", *ent, *keep, "_k", "_in_u", *exprs).where(F.col("_spine"))
+    base = ["_spine", "_q", *ent, *keep, "_k", "_in_u"]
+    if totals.cols:
+        rows = rows.select(*rows.columns, *[c.alias(n) for n, c in totals.cols.items()])
+    computed = rows.select(*base, *exprs).where(F.col("_spine"))
     blank = (F.col("_k") == 0) | ~F.coalesce(F.col("_in_u"), F.lit(False))
     return computed.select(F.col("_q").alias(date), *ent, *keep,
                            *[_apply_fill(f, F.col(f"__{f.out}"), blank).alias(f.out) for f in features])

@@ -101,17 +101,17 @@ def full_window_label_mean(spark, root, n=30, skip=10):
     return _pit(spark, root, PP.engagement_label_panel(spark, root), feats, skip)
 
 
-def custom_window_reducer(spark, root, reducer: Callable[[Column], Column] | None = None,
+def custom_window_reducer(spark, root, reducer: Callable[[Column, object], Column] | None = None,
                           column="target2", n=30, skip=3, name=None):
     """Any aggregate over each spine row's point-in-time window of the label panel.
 
-    ``reducer`` maps a column to an aggregate Column (a built-in aggregate or a grouped
-    aggregate pandas UDF). The default is the interquartile range, which no built-in
-    reducer of this library gives directly.
+    ``reducer(column, window)`` returns a Column made of aggregates placed over ``window``
+    (built-in aggregates or grouped-aggregate pandas UDFs). The default is the
+    interquartile range, which no built-in reducer of this library gives directly.
     """
     if reducer is None:
-        def reducer(c):
-            return F.percentile(c, 0.75) - F.percentile(c, 0.25)
+        def reducer(c, w):
+            return F.percentile(c, 0.75).over(w) - F.percentile(c, 0.25).over(w)
         name = name or f"{column}_iqr{n}"
     feats = [Feature(column, "custom", n, 0.0, name=name or f"{column}_custom{n}", agg=reducer)]
     return _pit(spark, root, PP.engagement_label_panel(spark, root), feats, skip)

@@ -144,47 +144,69 @@ def materialize_features(spark: SparkSession, root: str, version: str = "v1") ->
 
 # ---------------------------------------------------------------- model features (compact)
 
-def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
-                   cutoff: str | None = None) -> DataFrame:
-    """Compact feature table for the tree models, stored per run and keyed by its parameters.
+COMPACT_BOX_COLUMNS = ["hits", "homeRuns", "rbi", "atBats", "strikeOuts", "runsPitching", "strikeOutsPitching",
+                       "inningsPitched", "pitchesThrown", "home", "battingOrder", "positionType"]
+
 
-    Label means, medians and extremes, status, the latest box-score lags of the batting and
-    pitching counts, box-score trailing means, event lags and the season phase.
+def compact_features(spark: SparkSession, root: str, spine_df: DataFrame, panels: dict[str, DataFrame],
+                     fs: str = "f1", label_skip: int = 10) -> DataFrame:
+    """Compact feature table for the tree models from the given panels.
+
+    ``panels`` holds ``labels``, ``box`` (mean reducer, wide), ``rosters``, ``followers`` and
+    ``events``. Label means, medians, extremes and lags; box-score lags and sums; roster
+    status; log followers; event lags; and the season phase of the spine date.
     """
+    w = P.FEATURE_SETS[fs]
+    u = PP.universe(spark, root).select("playerId")
+    label_feats = ([Feature(t, "mean", n, 0.0) for t in P.TARGETS for n in w["target"]]
+                   + [Feature(t, "median", 7, 0.0) for t in P.TARGETS]
+                   + [Feature(t, "max", 7, 0.0) for t in P.TARGETS]
+                   + [Feature(t, "lag", 1, -1.0) for t in P.TARGETS])
+    box_feats = ([Feature(m, "lag", 1, -1.0) for m in COMPACT_BOX_COLUMNS]
+                 + [Feature(m, "sum", n, 0.0) for m in ("hits", "homeRuns", "rbi", "strikeOutsPitching")
+                    for n in w["score"]]
+                 + [Feature("home", "count", n, 0) for n in w["group5"]])
+    followers = panels["followers"].withColumn("followers_log1p", F.log1p("numberOfFollowers"))
+    blocks = [
+        point_in_time(panels["labels"], spine_df, "playerId", label_feats, skip=label_skip, universe=u),
+        point_in_time(panels["box"], spine_df, "playerId", box_feats, universe=u),
+        point_in_time(panels["rosters"], spine_df, "playerId",
+                      [Feature("statusCode", "lag", 1, -1.0), Feature("statusCode", "count", 30, 0)], universe=u),
+        point_in_time(followers, spine_df, "playerId", [Feature("followers_log1p", "lag", 1, 0.0)], universe=u),
+        point_in_time(panels["events"], spine_df, "playerId",
+                      [Feature(m, "lag", 1, 0.0) for m in P.EVENT_MEASURES], universe=u),
+    ]
+    out = reduce(lambda a, b: a.join(b, KEY, "left"), blocks[1:], blocks[0])
+    out = with_season_flag(out, FT.calendar(spark, root))
+    return out.select(*KEY, *[F.col(c).cast("double").alias(c) for c in out.columns if c not in KEY])
+
+
+def stored_panels(spark: SparkSession, root: str, cutoff: str | None = None) -> dict[str, DataFrame]:
+    """The stored panels the compact features read (labels frozen at ``cutoff`` if given)."""
+    return {"labels": PP.engagement_label_panel(spark, root, cutoff=cutoff),
+            "box": PP.box_score_panel(spark, root, "mean"),
+            "rosters": PP.roster_status_panel(spark, root),
+            "followers": PP.follower_panel(spark, root),
+            "events": FT.event_panel(spark, root)}
+
+
+def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
+                   cutoff: str | None = None) -> DataFrame:
+    """Compact features of every spine row plus its labels, stored per run by parameters."""
     def build():
-        w = P.FEATURE_SETS[fs]
-        s = FT.spine(spark, root)
-        u = PP.universe(spark, root).select("playerId")
-        labels = PP.engagement_label_panel(spark, root, cutoff=cutoff) if cutoff else PP.engagement_label_panel(spark, root)
-        label_feats = ([Feature(t, "mean", n, 0.0) for t in P.TARGETS for n in w["target"]]
-                       + [Feature(t, "median", 7, 0.0) for t in P.TARGETS]
-                       + [Feature(t, "max", 7, 0.0) for t in P.TARGETS]
-                       + [Feature(t, "lag", 1, -1.0) for t in P.TARGETS])
-        box_cols = ["hits", "homeRuns", "rbi", "atBats", "strikeOuts", "runsPitching", "strikeOutsPitching",
-                    "inningsPitched", "pitchesThrown", "home", "battingOrder", "positionType"]
-        box_feats = ([Feature(m, "lag", 1, -1.0) for m in box_cols]
-                     + [Feature(m, "sum", n, 0.0) for m in ("hits", "homeRuns", "rbi", "strikeOutsPitching")
-                        for n in w["score"]]
-                     + [Feature("home", "count", n, 0) for n in w["group5"]])
-        blocks = [
-            point_in_time(labels, s, "playerId", label_feats, skip=label_skip, universe=u),
-            point_in_time(PP.box_score_panel(spark, root, "mean"), s, "playerId", box_feats, universe=u),
-            point_in_time(PP.roster_status_panel(spark, root), s, "playerId",
-                          [Feature("statusCode", "lag", 1, -1.0), Feature("statusCode", "count", 30, 0)], universe=u),
-            point_in_time(PP.follower_panel(spark, root).withColumn("followers_log1p", F.log1p("numberOfFollowers")),
-                          s, "playerId", [Feature("followers_log1p", "lag", 1, 0.0)], universe=u),
-            point_in_time(FT.event_panel(spark, root), s, "playerId",
-                          [Feature(m, "lag", 1, 0.0) for m in P.EVENT_MEASURES], universe=u),
-        ]
-        out = reduce(lambda a, b: a.join(b, KEY, "left"), blocks[1:], blocks[0])
-        out = with_season_flag(out, FT.calendar(spark, root))
+        feats = compact_features(spark, root, FT.spine(spark, root), stored_panels(spark, root, cutoff),
+                                 fs, label_skip)
         lab = PP.engagement_label_panel(spark, root).select(*KEY, *P.TARGETS)
-        out = out.join(lab, KEY, "left")
-        return out.select(*KEY, *[F.col(c).cast("double").alias(c) for c in out.columns if c not in KEY])
+        return feats.join(lab, KEY, "left")
     return materialize(spark, "model_features", fingerprint(root, fs, label_skip, cutoff), build,
                        partition_by=["date"])
 
 
+def model_inputs(df: DataFrame) -> list[str]:
+    """Feature columns in a fixed order (the season phase last)."""
+    return [c for c in feature_columns(df) if c != "seasonflag"] + ["seasonflag"]
+
+
 # ---------------------------------------------------------------- boosted trees
 
 GBT_DEFAULTS = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.95, minInstancesPerNode=20,
@@ -209,7 +231,7 @@ def _with_label(df: DataFrame, target: str, valid: F.Column | None = None) -> Da
     return out.where(F.col("_label").isNotNull())
 
 
-def _score(models: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
+def score_models(models: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
     """Predictions of every target model, mapped back by (10 p)^2 and kept >= 0."""
     out = df
     for t, m in models.items():
@@ -245,7 +267,7 @@ def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: st
     written next to them.
     """
     feats_df = model_features(spark, root, fs, skip)
-    feats = [c for c in feature_columns(feats_df) if c != "seasonflag"] + ["seasonflag"]
+    feats = model_inputs(feats_df)
     cut = F.lit(cutoff).cast("date")
     train = feats_df.where((F.col("date") < cut) & (F.col("seasonflag") > 0))
     valid = feats_df.where(F.col("date") >= cut)
@@ -253,7 +275,7 @@ def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: st
     base = _model_dir(spark, root, version)
     for t, m in models.items():
         m.write().overwrite().save(f"{base}/{t}")
-    preds = _score(models, valid.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
+    preds = score_models(models, valid.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
     truth = valid.select(*KEY, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS])
     mae = preds.join(truth, KEY).agg(*[F.avg(F.abs(F.col(t) - F.col(f"_y_{t}"))).alias(t) for t in P.TARGETS])
     mae.write.mode("overwrite").parquet(f"{base}/_validation_mae")
@@ -279,8 +301,8 @@ def batch_score(spark: SparkSession, root: str, version: str = "v1") -> DataFram
     """Predict all four targets for every spine row with the saved models."""
     models = load_models(spark, root, version)
     feats_df = model_features(spark, root)
-    feats = [c for c in feature_columns(feats_df) if c != "seasonflag"] + ["seasonflag"]
-    return _score(models, feats_df.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
+    feats = model_inputs(feats_df)
+    return score_models(models, feats_df.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
 
 
 DEFAULT_ROUNDS = {"target1": 30, "target2": 40, "target3": 30, "target4": 35}
@@ -290,13 +312,13 @@ def refit_full_history(spark: SparkSession, root: str, rounds: dict[str, int] |
                        version: str = "full") -> DataFrame:
     """Refit on all labelled in-season rows with a fixed round count per target; predict every spine row."""
     feats_df = model_features(spark, root)
-    feats = [c for c in feature_columns(feats_df) if c != "seasonflag"] + ["seasonflag"]
+    feats = model_inputs(feats_df)
     train = feats_df.where(F.col("seasonflag") > 0)
     models = _fit_targets(train, feats, None, early_stop=False, rounds=rounds or DEFAULT_ROUNDS)
     base = _model_dir(spark, root, version)
     for t, m in models.items():
         m.write().overwrite().save(f"{base}/{t}")
-    return _score(models, feats_df.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
+    return score_models(models, feats_df.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
 
 
 def train_variants(spark: SparkSession, root: str, seeds=(0, 1, 2), colsamples=(0.6, 0.8),
@@ -306,14 +328,14 @@ def train_variants(spark: SparkSession, root: str, seeds=(0, 1, 2), colsamples=(
     rows = []
     for fs in feature_sets:
         feats_df = model_features(spark, root, fs, 10)
-        feats = [c for c in feature_columns(feats_df) if c != "seasonflag"] + ["seasonflag"]
+        feats = model_inputs(feats_df)
         train = feats_df.where((F.col("date") < cut) & (F.col("seasonflag") > 0))
         valid = feats_df.where(F.col("date") >= cut)
         for seed in seeds:
             for cs in colsamples:
                 models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, seed=seed,
                                       featureSubsetStrategy=str(cs), maxIter=max_iter)
-                preds = _score(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
+                preds = score_models(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
                 for t in P.TARGETS:
                     rows.append(preds.where(F.col(f"_y_{t}").isNotNull()).agg(
                         F.lit(fs).alias("feature_set"), F.lit(seed).alias("seed"), F.lit(float(cs)).alias("colsample"),
@@ -331,13 +353,13 @@ def backtest(spark: SparkSession, root: str, cutoffs=("2024-06-01", "2024-08-01"
     rows = []
     for skip in skips:
         feats_df = model_features(spark, root, "f1", skip)
-        feats = [c for c in feature_columns(feats_df) if c != "seasonflag"] + ["seasonflag"]
+        feats = model_inputs(feats_df)
         for cutoff in cutoffs:
             cut = F.lit(cutoff).cast("date")
             train = feats_df.where((F.col("date") < cut) & (F.col("seasonflag") > 0))
             valid = feats_df.where((F.col("date") >= cut) & (F.col("date") < F.date_add(cut, horizon_days)))
             models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, maxIter=max_iter)
-            preds = _score(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
+            preds = score_models(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
             for t in P.TARGETS:
                 rows.append(preds.where(F.col(f"_y_{t}").isNotNull()).agg(
                     F.lit(cutoff).cast("date").alias("cutoff"), F.lit(skip).alias("skip"), F.lit(t).alias("target"),

@@ -131,7 +131,8 @@ def engagement_label_panel(spark: SparkSession, root: str, cutoff: str | None =
         "date", "playerId", *P.TARGETS)
 
 
-def _box_values():
+def box_values():
+    """Box-score measures as DOUBLE, with the position type coded."""
     vals = {m: coerce_numeric(m) for m in P.BOX_MEASURES}
     vals["positionType"] = map_values("positionType", P.POSITION_TYPE_CODES, 0).cast("double")
     return vals
@@ -145,7 +146,7 @@ def box_score_panel(spark: SparkSession, root: str, reducer: str = "mean") -> Da
     """
     def build():
         recs = _player_records(spark, root, "playerBoxScores", P.BOX_MEASURES)
-        vals = _box_values()
+        vals = box_values()
         keys = ["date", "playerId"]
         if reducer == "mean":
             return mean_record(recs, keys, vals)

@@ -87,7 +87,11 @@ def feature_profile(spark, root, label="target2"):
     rows = box.join(labels, ["date", "playerId"], "left")
     aggs = []
     for m in P.BOX_MEASURES:
-        aggs += [F.count_if(F.col(m).isNull()).alias(f"{m}__null"), F.corr(m, label).alias(f"{m}__corr")]
+        both = F.col(m).isNotNull() & F.col(label).isNotNull()
+        x, y = F.when(both, F.col(m)), F.when(both, F.col(label))
+        # Pearson correlation over complete pairs; a constant side or fewer than two pairs is NULL.
+        corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+        aggs += [F.count_if(F.col(m).isNull()).alias(f"{m}__null"), corr.alias(f"{m}__corr")]
     one = rows.agg(*aggs)
     long = one.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{m}__null").alias("n_null"),
                                                    F.col(f"{m}__corr").alias("corr")) for m in P.BOX_MEASURES])).alias("r"))
@@ -238,14 +242,22 @@ def top_k_models(spark, root, k=3):
                       "model", "mae_mean")
 
 
+def tracked_grid(dates: DataFrame, universe: DataFrame) -> DataFrame:
+    """Every (date, playerId) of the given dates and universe players.
+
+    Dates are folded into one array by a scalar subquery (at most one entry per calendar
+    day) and each universe row is expanded with a generator, so no join pairs rows.
+    """
+    ds = dates.select(F.sort_array(F.collect_set("date"))).scalar()
+    return universe.select("playerId").distinct().select(F.explode(ds).alias("date"), "playerId")
+
+
 def submission_frame(dates: DataFrame, universe: DataFrame, predictions: DataFrame | None) -> DataFrame:
     """One row per (date, tracked player) keyed ``yyyyMMdd_id``; missing predictions are 0.
 
-    Dates are folded into one array by a scalar subquery (one entry per calendar day) and
-    each player row is expanded with a generator, then predictions are left-joined.
+    ``dates`` and ``predictions`` carry ``date`` as a yyyyMMdd INT.
     """
-    ds = dates.select(F.sort_array(F.collect_set("date"))).scalar()
-    grid = universe.select("playerId").distinct().select(F.explode(ds).alias("date"), "playerId")
+    grid = tracked_grid(dates, universe)
     out = grid.join(predictions, ["date", "playerId"], "left") if predictions is not None else grid
     key = F.concat_ws("_", F.col("date").cast("string"), F.col("playerId").cast("string"))
     return out.select("date", key.alias("date_playerId"),

@@ -18,11 +18,13 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "panelcast",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster leave ``master`` unset so that the launcher decides; ``shuffle_partitions``
@@ -38,8 +40,10 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
     for k, v in conf.items():
         builder = builder.config(k, v)
     if master and master.startswith("local"):
-        # In local mode the driver lists files faster than a distributed listing job.
+        # In local mode the driver lists files faster than a distributed listing job, and the
+        # driver JVM is the only executor, so it gets the memory.
         conf.setdefault("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     for k, v in conf.items():
         try:
