@@ -17,3 +17,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, mapInPandas) receive the library's functions by value, so that
+# executors can run them whether or not the package is installed where they run.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -220,8 +220,9 @@ def _pipeline(features: list[str], target: str, seed: int = 0, early_stop: bool
     imputed = [f"{c}__imp" for c in features]
     imp = Imputer(inputCols=features, outputCols=imputed, strategy="median")
     vec = VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="_label", predictionCol=f"_p_{target}", seed=seed,
-                       validationIndicatorCol="_is_valid" if early_stop else None, **conf)
+    if early_stop:
+        conf["validationIndicatorCol"] = "_is_valid"
+    gbt = GBTRegressor(featuresCol="features", labelCol="_label", predictionCol=f"_p_{target}", seed=seed, **conf)
     return Pipeline(stages=[imp, vec, gbt])
 
 
@@ -433,13 +434,15 @@ def fit_network_weights(df: DataFrame, features: list[str], hidden: int, seed: i
             yield pd.DataFrame({"xtx": [(h1.T @ h1).ravel().tolist()], "xty": [(h1.T @ y).ravel().tolist()]})
 
     parts = df.select(*features, *P.TARGETS).mapInPandas(normal_eq, "xtx array<double>, xty array<double>")
-    summed = parts.agg(F.expr("aggregate(collect_list(xtx), array_repeat(0D, size(first(xtx))), "
-                              "(acc, x) -> zip_with(acc, x, (a, b) -> a + b))").alias("xtx"),
-                       F.expr("aggregate(collect_list(xty), array_repeat(0D, size(first(xty))), "
-                              "(acc, x) -> zip_with(acc, x, (a, b) -> a + b))").alias("xty")).first()
+    # Sum the per-partition matrices entry by entry: a grouped sum keyed by matrix cell, so
+    # no task ever holds more than one partial matrix and the driver receives only the total.
+    cells = parts.select(F.posexplode(F.concat("xtx", "xty")).alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
     m = hidden + 1
-    xtx = np.array(summed["xtx"]).reshape(m, m)
-    xty = np.array(summed["xty"]).reshape(m, k)
+    flat = np.zeros(m * m + m * k)
+    for r in cells.collect():
+        flat[r["i"]] = r["v"]
+    xtx = flat[: m * m].reshape(m, m)
+    xty = flat[m * m:].reshape(m, k)
     beta = np.linalg.solve(xtx + ridge * np.eye(m), xty)
     w["w2"], w["b2"] = beta[:-1], beta[-1]
     return w

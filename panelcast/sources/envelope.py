@@ -38,8 +38,9 @@ def winning_deliveries(envelope: DataFrame) -> DataFrame:
                  F.max("sent_at").alias("sent_at"),
                  F.count(F.lit(1)).cast("int").alias("n_deliveries"),
                  F.min("sent_at").alias("first_sent_at"))
-            .select(yyyymmdd_to_date("date").alias("date"), "shard", "delivery_id", "sent_at",
-                    "n_deliveries", "first_sent_at"))
+            .select(yyyymmdd_to_date("date").alias("date"), "shard", "delivery_id",
+                    F.col("sent_at").cast("timestamp").alias("sent_at"), "n_deliveries",
+                    F.col("first_sent_at").cast("timestamp").alias("first_sent_at")))
 
 
 def first_deliveries(envelope: DataFrame) -> DataFrame:
