@@ -37,7 +37,8 @@ def event_panel(spark: SparkSession, root: str) -> DataFrame:
     """Play-by-play turned into one row per tracked player and date (stored by date)."""
     def build():
         return build_event_panel(read_table(spark, root, "game_events"), PP.universe(spark, root))
-    return materialize(spark, "events", fingerprint(root, "events"), build, partition_by=["date"]).select(
+    return materialize(spark, "events", fingerprint(root, "events"), build, partition_by=["date"],
+                       cluster_by=["playerId"]).select(
         "date", "playerId", *P.EVENT_MEASURES)
 
 

@@ -134,7 +134,7 @@ def stored_features(spark: SparkSession, root: str, version: str, fs: str = "f1"
     """The preset feature table stored under ``version`` and reused while the run lasts."""
     key = fingerprint(root, version, fs, label_skip, cutoff)
     return materialize(spark, "features", key,
-                       lambda: preset_features(spark, root, fs, label_skip, cutoff), partition_by=["date"])
+                       lambda: preset_features(spark, root, fs, label_skip, cutoff), sort_by=["date"])
 
 
 def materialize_features(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
@@ -199,7 +199,7 @@ def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: i
         lab = PP.engagement_label_panel(spark, root).select(*KEY, *P.TARGETS)
         return feats.join(lab, KEY, "left")
     return materialize(spark, "model_features", fingerprint(root, fs, label_skip, cutoff), build,
-                       partition_by=["date"])
+                       sort_by=["date"])
 
 
 def model_inputs(df: DataFrame) -> list[str]:
@@ -213,17 +213,21 @@ GBT_DEFAULTS = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.95,
                     maxBins=64, featureSubsetStrategy="0.6", lossType="absolute", validationTol=0.0005)
 
 
-def _pipeline(features: list[str], target: str, seed: int = 0, early_stop: bool = True, **params) -> Pipeline:
-    """Impute (trees take no missing values), assemble, fit one GBT on sqrt(y)/10."""
-    conf = dict(GBT_DEFAULTS)
-    conf.update(params)
+def _assembly(features: list[str]):
+    """Impute (trees take no missing values) and assemble the feature vector."""
     imputed = [f"{c}__imp" for c in features]
     imp = Imputer(inputCols=features, outputCols=imputed, strategy="median")
     vec = VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep")
+    return imp, vec
+
+
+def _gbt(target: str, seed: int = 0, early_stop: bool = True, **params) -> GBTRegressor:
+    """One absolute-error GBT on sqrt(y)/10, stopping early on ``_is_valid`` rows if asked."""
+    conf = dict(GBT_DEFAULTS)
+    conf.update(params)
     if early_stop:
         conf["validationIndicatorCol"] = "_is_valid"
-    gbt = GBTRegressor(featuresCol="features", labelCol="_label", predictionCol=f"_p_{target}", seed=seed, **conf)
-    return Pipeline(stages=[imp, vec, gbt])
+    return GBTRegressor(featuresCol="features", labelCol="_label", predictionCol=f"_p_{target}", seed=seed, **conf)
 
 
 def _with_label(df: DataFrame, target: str, valid: F.Column | None = None) -> DataFrame:
@@ -246,17 +250,45 @@ def _model_dir(spark, root, version):
     return f"{run_root(spark)}/models-{fingerprint(root, version)}"
 
 
+def _training_width(df: DataFrame) -> int:
+    """Partitions for a training table: one per ~200k rows, at most the session's default.
+
+    Boosting runs several Spark jobs per tree over the same rows; a small training table
+    split into many partitions spends its time scheduling tasks, a large one still gets
+    the cluster's full parallelism.
+    """
+    cap = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cap, -(-df.count() // 200_000)))
+
+
 def _fit_targets(train_valid: DataFrame, feats: list[str], valid_flag: F.Column | None, seed=0,
                  early_stop=True, rounds: dict[str, int] | None = None, parallel: int = 4, **params):
+    """Fit one model per target; the imputer and assembler are fitted once and shared.
+
+    The assembled table is cached for the boosting iterations of all four targets and
+    released afterwards. Each returned model is a whole pipeline (imputer, assembler, trees),
+    so it can be saved and reloaded on its own.
+    """
+    imp, vec = _assembly(feats)
+    flagged = train_valid.withColumn("_is_valid", valid_flag if valid_flag is not None else F.lit(False))
+    imp_model = imp.fit(flagged.where(~F.col("_is_valid")))
+    prepared = vec.transform(imp_model.transform(flagged)).select(
+        "features", "_is_valid", *P.TARGETS)
+    prepared = prepared.coalesce(_training_width(prepared)).persist()
+
     def fit(t):
         extra = dict(params)
         if rounds and t in rounds:
             extra["maxIter"] = rounds[t]
-        data = _with_label(train_valid, t, valid_flag)
-        return t, _pipeline(feats, t, seed=seed, early_stop=early_stop, **extra).fit(data)
-    # The four fits are independent Spark jobs; submitting them together keeps the cores busy.
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return dict(pool.map(fit, P.TARGETS))
+        data = prepared.withColumn("_label", sqrt_label(t)).where(F.col("_label").isNotNull())
+        gbt_model = _gbt(t, seed=seed, early_stop=early_stop, **extra).fit(data)
+        return t, PipelineModel(stages=[imp_model, vec, gbt_model])
+    try:
+        # The four fits are independent Spark jobs; submitting them together keeps the cores busy.
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            return dict(pool.map(fit, P.TARGETS))
+    finally:
+        prepared.unpersist()
 
 
 def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: str = P.DEFAULT_CUTOFF,

@@ -69,8 +69,9 @@ def roster_panel_from_records(recs: DataFrame) -> DataFrame:
         "teamId": coerce_numeric("teamId")})
 
 
-def _store(spark, root, name, build, **params):
-    return materialize(spark, name, fingerprint(root, params), build, partition_by=["date"])
+def _store(spark, root, name, build, entity="playerId", **params):
+    """Store a panel once per run, one folder per date, and read it back."""
+    return materialize(spark, name, fingerprint(root, params), build, partition_by=["date"], cluster_by=[entity])
 
 
 # ---------------------------------------------------------------- delivery bookkeeping
@@ -237,7 +238,7 @@ def team_box_mean_panel(spark: SparkSession, root: str) -> DataFrame:
     def build():
         recs = _team_records(spark, root, "teamBoxScores", P.TEAM_BOX_MEASURES)
         return mean_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.TEAM_BOX_MEASURES})
-    return _store(spark, root, "team_box", build).select("date", "teamId", *P.TEAM_BOX_MEASURES)
+    return _store(spark, root, "team_box", build, entity="teamId").select("date", "teamId", *P.TEAM_BOX_MEASURES)
 
 
 def standings_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +246,7 @@ def standings_panel(spark: SparkSession, root: str) -> DataFrame:
     def build():
         recs = _team_records(spark, root, "standings", P.STANDINGS_MEASURES)
         return last_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.STANDINGS_MEASURES})
-    return _store(spark, root, "standings", build).select("date", "teamId", *P.STANDINGS_MEASURES)
+    return _store(spark, root, "standings", build, entity="teamId").select("date", "teamId", *P.STANDINGS_MEASURES)
 
 
 # ---------------------------------------------------------------- derived views

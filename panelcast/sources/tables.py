@@ -37,18 +37,22 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                fmt: str = "parquet", mode: str = "overwrite") -> None:
+                fmt: str = "parquet", mode: str = "overwrite", cluster_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``.
 
-    With ``partition_by`` and the session's ``partitionOverwriteMode=dynamic``, an overwrite
-    replaces only the partitions present in ``df``; the others stay as they are.
+    With ``partition_by`` (one folder per value) and the session's
+    ``partitionOverwriteMode=dynamic``, an overwrite replaces only the partitions present in
+    ``df``; the others stay as they are. Rows are rebalanced on the folder columns before the
+    write into the session's shuffle width: rows are hashed by folder value, so one task
+    writes whole dates, and adaptive execution splits an oversized partition (a busy date)
+    into advisory-size pieces written by several tasks. Within a file rows are sorted by
+    ``cluster_by`` after the folder columns.
     """
     if partition_by:
-        # One writer per partition value keeps each date in one file. The explicit count is
-        # the session's shuffle width (sized for the data), so adaptive execution does not
-        # fold all dates into one writing task.
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(n, *partition_by)
+        df = df.hint("rebalance", n, *partition_by)
+        if cluster_by:
+            df = df.sortWithinPartitions(*partition_by, *cluster_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -65,18 +69,28 @@ def fingerprint(*parts) -> str:
 
 
 def materialize(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
-                partition_by: Sequence[str] | None = None) -> DataFrame:
+                sort_by: Sequence[str] | None = None, partition_by: Sequence[str] | None = None,
+                cluster_by: Sequence[str] = ()) -> DataFrame:
     """Write the table that ``build`` returns once per run and read it back afterwards.
 
     The table lands under the run's own folder in the shared checkpoint root. Reading it back
     cuts the lineage, so later steps start from a short plan and a lost executor costs a
     re-read instead of a recomputation from the raw feeds.
+
+    Stored panels take ``partition_by=["date"]`` (one folder per date, so that date filters
+    prune folders and an upsert replaces whole dates). Derived tables that nothing updates
+    by date use ``sort_by`` instead: rows are sorted within each file, so the Parquet min/max
+    statistics of each row group still let a date filter skip what it does not need, without
+    a folder and a file per date.
     """
     memo_key = (id(spark.sparkContext), f"{name}/{key}")
     stored = _MATERIALIZED.get(memo_key)
     if stored is None:
         path = f"{run_root(spark)}/{name}-{key}"
-        write_table(build(), path, partition_by=partition_by)
+        df = build()
+        if sort_by and not partition_by:
+            df = df.sortWithinPartitions(*sort_by)
+        write_table(df, path, partition_by=partition_by, cluster_by=cluster_by)
         stored = spark.read.parquet(path)
         _MATERIALIZED[memo_key] = stored
     return stored
