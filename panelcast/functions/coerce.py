@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 # Java's double parser would also take "NaN", "Infinity" and suffixes such as "1d"; those are
 # not numbers in the feeds and must read as NULL.
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# A whole number written as 7, 7.0 or " 7 ".
-WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
 
 
 def _col(c) -> Column:
@@ -34,10 +32,14 @@ def coerce_numeric(c) -> Column:
 
 
 def parse_whole_id(c) -> Column:
-    """Read an id written as 7, 7.0 or "7" as BIGINT; anything else is NULL."""
+    """Read an id written as 7, 7.0 or "7" as BIGINT; anything else is NULL.
+
+    The test is on the value, not the spelling: Spark's JSON reader hands a float token such
+    as ``10000037.0`` to a STRING field re-serialized as ``1.0000037E7``.
+    """
     c = _col(c)
-    return F.when(c.rlike(WHOLE_NUMBER),
-                  F.regexp_extract(c, r"^\s*([+-]?\d+)", 1).try_cast("bigint"))
+    num = F.when(c.rlike(DECIMAL_NUMBER), F.trim(c).try_cast("decimal(38,6)"))
+    return F.when(num == F.floor(num), num.cast("bigint"))
 
 
 def map_values(c, mapping: Mapping[str, int], default=0) -> Column:

@@ -110,6 +110,109 @@ SELECT date, playerId,
 FROM j GROUP BY date, playerId
 """
 
+# The daily label panel: winning delivery per (date, shard), valid JSON arrays of objects only,
+# whole-number ids of tracked players, loose numeric text read as DOUBLE, last record per day
+# in (shard, position) order.
+ENGAGEMENT_LABEL_PANEL_SQL = r"""
+WITH win AS (
+  SELECT arg_max(delivery_id, (sent_at, delivery_id)) AS delivery_id
+  FROM envelope GROUP BY date, shard),
+cells AS (
+  SELECT e.date, e.shard, e.nextDayPlayerEngagement AS cell
+  FROM envelope e JOIN win USING (delivery_id)
+  WHERE json_valid(e.nextDayPlayerEngagement) AND json_type(e.nextDayPlayerEngagement) = 'ARRAY'),
+elems AS (
+  SELECT date, shard, pos, json_extract(cell, '$[' || pos || ']') AS rec
+  FROM (SELECT date, shard, cell, unnest(range(CAST(json_array_length(cell) AS BIGINT))) AS pos FROM cells)),
+recs AS (
+  SELECT strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date, shard, pos,
+         json_extract_string(rec, '$.playerId') AS pid,
+         json_extract_string(rec, '$.target1') AS t1, json_extract_string(rec, '$.target2') AS t2,
+         json_extract_string(rec, '$.target3') AS t3, json_extract_string(rec, '$.target4') AS t4
+  FROM elems WHERE json_type(rec) = 'OBJECT'),
+typed AS (
+  SELECT date, shard, pos,
+         CAST(regexp_extract(pid, '^\s*([+-]?\d+)', 1) AS BIGINT) AS playerId,
+         CASE WHEN t1 = 'true' THEN 1.0 WHEN t1 = 'false' THEN 0.0
+              WHEN regexp_full_match(t1, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(t1) AS DOUBLE) END AS target1,
+         CASE WHEN t2 = 'true' THEN 1.0 WHEN t2 = 'false' THEN 0.0
+              WHEN regexp_full_match(t2, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(t2) AS DOUBLE) END AS target2,
+         CASE WHEN t3 = 'true' THEN 1.0 WHEN t3 = 'false' THEN 0.0
+              WHEN regexp_full_match(t3, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(t3) AS DOUBLE) END AS target3,
+         CASE WHEN t4 = 'true' THEN 1.0 WHEN t4 = 'false' THEN 0.0
+              WHEN regexp_full_match(t4, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(t4) AS DOUBLE) END AS target4
+  FROM recs WHERE regexp_full_match(pid, '\s*[+-]?\d+(\.0*)?\s*'))
+SELECT date, playerId,
+       arg_max(target1, (shard, pos)) AS target1, arg_max(target2, (shard, pos)) AS target2,
+       arg_max(target3, (shard, pos)) AS target3, arg_max(target4, (shard, pos)) AS target4
+FROM typed WHERE playerId IN (SELECT playerId FROM players WHERE playerForTestSetAndFuturePreds)
+GROUP BY date, playerId
+"""
+
+
+def _trailing_label_sql(agg: str, name: str, windows, skip: int, fill: float = 0.0,
+                        cutoff: str | None = None, probs=None) -> str:
+    """Trailing label statistics per label-panel row, by an as-of join and a range join.
+
+    ``agg`` is an aggregate template over ``{x}`` (and ``{q}`` for quantiles). Positions are
+    numbered over the panel's distinct dates; the anchor is the last axis date at least
+    ``skip`` days before the row's date.
+    """
+    nmax = max(windows)
+    if probs:
+        specs = [(t, windows[0], agg.format(x=f"p.target{t}", q=q), f"target{t}_q{int(round(q * 100)):02d}_{windows[0]}")
+                 for t in (1, 2, 3, 4) for q in probs]
+    else:
+        specs = [(t, n, agg.format(x=f"p.target{t}"), f"target{t}_{name}{n}") for t in (1, 2, 3, 4) for n in windows]
+    cols = ",\n       ".join(
+        f"CASE WHEN s.k = 0 THEN {fill} ELSE {expr} FILTER (WHERE p.k > s.k - {n}) END AS {out}"
+        for t, n, expr, out in specs)
+    axis_source = f"(SELECT * FROM panel WHERE date < DATE '{cutoff}')" if cutoff else "panel"
+    return f"""
+WITH panel AS ({ENGAGEMENT_LABEL_PANEL_SQL}),
+axis AS (SELECT date, row_number() OVER (ORDER BY date) AS k FROM (SELECT DISTINCT date FROM {axis_source})),
+pk AS (SELECT h.*, axis.k FROM {axis_source} h JOIN axis USING (date)),
+sk AS (SELECT s.date, s.playerId, coalesce(a.k, 0) AS k
+       FROM panel s ASOF LEFT JOIN axis a ON s.date >= a.date + INTERVAL {skip} DAY)
+SELECT s.date, s.playerId,
+       {cols}
+FROM sk s LEFT JOIN pk p ON p.playerId = s.playerId AND p.k <= s.k AND p.k > s.k - {nmax}
+GROUP BY s.date, s.playerId, s.k
+"""
+
+
+# Label means over the last 7, 30, 150 and 1500 label dates known 10 days before each row.
+TRAILING_LABEL_MEAN_SQL = _trailing_label_sql("avg({x})", "mean", (7, 30, 150, 1500), skip=10)
+# The same means with no delay, from labels dated before the 2025-05-01 cutoff only.
+SERVING_LABEL_MEAN_SQL = _trailing_label_sql("avg({x})", "mean", (7, 30, 150, 1500), skip=0, cutoff="2025-05-01")
+# Label extremes over the last 7 and 30 label dates known 3 days before.
+TRAILING_LABEL_MAX_SQL = _trailing_label_sql("max({x})", "max", (7, 30), skip=3)
+TRAILING_LABEL_MIN_SQL = _trailing_label_sql("min({x})", "min", (7, 30), skip=3)
+# Population variance over the last 30 and 150 label dates known 10 days before.
+TRAILING_LABEL_VARIANCE_SQL = _trailing_label_sql("var_pop({x})", "var", (30, 150), skip=10)
+# Interpolated median over the last 7 and 30 label dates known 3 days before.
+TRAILING_LABEL_MEDIAN_SQL = _trailing_label_sql("quantile_cont({x}, 0.5)", "median", (7, 30), skip=3)
+# Interpolated quantiles .05, .25, .75, .95 over the last 30 label dates known 3 days before.
+TRAILING_LABEL_QUANTILES_SQL = _trailing_label_sql("quantile_cont({x}, {q})", "q", (30,), skip=3,
+                                                   probs=(0.05, 0.25, 0.75, 0.95))
+
+# Label mean over exactly the last 30 label dates known 10 days before; while fewer than 30
+# dates are known, the row's value at the first label date.
+FULL_WINDOW_LABEL_MEAN_SQL = f"""
+WITH panel AS ({ENGAGEMENT_LABEL_PANEL_SQL}),
+axis AS (SELECT date, row_number() OVER (ORDER BY date) AS k FROM (SELECT DISTINCT date FROM panel)),
+pk AS (SELECT h.*, axis.k FROM panel h JOIN axis USING (date)),
+sk AS (SELECT s.date, s.playerId, coalesce(a.k, 0) AS k
+       FROM panel s ASOF LEFT JOIN axis a ON s.date >= a.date + INTERVAL 10 DAY)
+SELECT s.date, s.playerId,
+""" + ",\n".join(
+    f"""       CASE WHEN s.k = 0 THEN 0.0 WHEN s.k < 30 THEN max(p.target{t}) FILTER (WHERE p.k = 1)
+            ELSE avg(p.target{t}) FILTER (WHERE p.k > s.k - 30) END AS target{t}_lastmean30"""
+    for t in (1, 2, 3, 4)) + """
+FROM sk s LEFT JOIN pk p ON p.playerId = s.playerId AND p.k <= s.k AND p.k > s.k - 30
+GROUP BY s.date, s.playerId, s.k
+"""
+
 REFERENCE_SQL = {
     "event_day_stats": EVENT_DAY_STATS_SQL,
     "hitter_day_stats": HITTER_DAY_STATS_SQL,
@@ -121,4 +224,13 @@ REFERENCE_SQL = {
     "calendar_phase": CALENDAR_PHASE_SQL,
     "ordinal_position_code": ORDINAL_POSITION_CODE_SQL,
     "blend_predictions": BLEND_PREDICTIONS_SQL,
+    "engagement_label_panel": ENGAGEMENT_LABEL_PANEL_SQL,
+    "trailing_label_mean": TRAILING_LABEL_MEAN_SQL,
+    "serving_label_mean": SERVING_LABEL_MEAN_SQL,
+    "trailing_label_max": TRAILING_LABEL_MAX_SQL,
+    "trailing_label_min": TRAILING_LABEL_MIN_SQL,
+    "trailing_label_variance": TRAILING_LABEL_VARIANCE_SQL,
+    "trailing_label_median": TRAILING_LABEL_MEDIAN_SQL,
+    "trailing_label_quantiles": TRAILING_LABEL_QUANTILES_SQL,
+    "full_window_label_mean": FULL_WINDOW_LABEL_MEAN_SQL,
 }
