@@ -139,6 +139,19 @@ def box_values():
     return vals
 
 
+def box_score_records(spark: SparkSession, root: str) -> DataFrame:
+    """Box-score records of tracked players with every measure typed, stored once per run.
+
+    The box-score feed is the widest one; the mean, first and last panels all start from
+    this one parse instead of unnesting the JSON three times.
+    """
+    def build():
+        recs = _player_records(spark, root, "playerBoxScores", P.BOX_MEASURES)
+        vals = box_values()
+        return recs.select("date", "playerId", "shard", "pos", *[vals[m].alias(m) for m in P.BOX_MEASURES])
+    return materialize(spark, "box_records", fingerprint(root, "box_records"), build, sort_by=["date"])
+
+
 def box_score_panel(spark: SparkSession, root: str, reducer: str = "mean") -> DataFrame:
     """Wide daily box-score panel per tracked player: one column per measure.
 
@@ -146,8 +159,8 @@ def box_score_panel(spark: SparkSession, root: str, reducer: str = "mean") -> Da
     ``last`` non-null value in record order.
     """
     def build():
-        recs = _player_records(spark, root, "playerBoxScores", P.BOX_MEASURES)
-        vals = box_values()
+        recs = box_score_records(spark, root)
+        vals = {m: F.col(m) for m in P.BOX_MEASURES}
         keys = ["date", "playerId"]
         if reducer == "mean":
             return mean_record(recs, keys, vals)
