@@ -213,6 +213,38 @@ FROM sk s LEFT JOIN pk p ON p.playerId = s.playerId AND p.k <= s.k AND p.k > s.k
 GROUP BY s.date, s.playerId, s.k
 """
 
+# For each distinct label-panel date and delay 0 or 10 days: the number of label dates known
+# by then and the latest of them.
+ASOF_ANCHOR_SQL = f"""
+WITH panel AS ({ENGAGEMENT_LABEL_PANEL_SQL}),
+axis AS (SELECT date, row_number() OVER (ORDER BY date) AS k FROM (SELECT DISTINCT date FROM panel)),
+skips AS (SELECT * FROM (VALUES (0), (10)) s(skip)),
+known AS (SELECT axis.*, skips.skip, axis.date + to_days(CAST(skips.skip AS INTEGER)) AS known_on FROM axis, skips),
+q AS (SELECT DISTINCT p.date, skips.skip FROM panel p, skips)
+SELECT q.date, CAST(q.skip AS INTEGER) AS skip, CAST(coalesce(a.k, 0) AS INTEGER) AS k, a.date AS anchor_date
+FROM q ASOF LEFT JOIN known a ON q.skip = a.skip AND q.date >= a.known_on
+"""
+
+# The label panel with a train / valid split at 2025-05-01.
+LABEL_SPINE_SQL = f"""
+SELECT *, CASE WHEN date < DATE '2025-05-01' THEN 'train' ELSE 'valid' END AS split
+FROM ({ENGAGEMENT_LABEL_PANEL_SQL})
+"""
+
+# Weekday (Monday 0), day of month, month and year of every label-panel date.
+DATE_PARTS_SQL = f"""
+SELECT DISTINCT date, CAST(isodow(date) - 1 AS INTEGER) AS weekday, CAST(day(date) AS INTEGER) AS day,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year
+FROM ({ENGAGEMENT_LABEL_PANEL_SQL})
+"""
+
+# Label-panel rows whose date lies in an active season phase, with that phase.
+IN_SEASON_SPINE_SQL = f"""
+SELECT p.date, p.playerId, c.seasonflag
+FROM ({ENGAGEMENT_LABEL_PANEL_SQL}) p JOIN ({CALENDAR_PHASE_SQL}) c USING (date)
+WHERE c.seasonflag > 0
+"""
+
 REFERENCE_SQL = {
     "event_day_stats": EVENT_DAY_STATS_SQL,
     "hitter_day_stats": HITTER_DAY_STATS_SQL,
@@ -233,4 +265,8 @@ REFERENCE_SQL = {
     "trailing_label_median": TRAILING_LABEL_MEDIAN_SQL,
     "trailing_label_quantiles": TRAILING_LABEL_QUANTILES_SQL,
     "full_window_label_mean": FULL_WINDOW_LABEL_MEAN_SQL,
+    "asof_anchor": ASOF_ANCHOR_SQL,
+    "label_spine": LABEL_SPINE_SQL,
+    "date_parts": DATE_PARTS_SQL,
+    "in_season_spine": IN_SEASON_SPINE_SQL,
 }
