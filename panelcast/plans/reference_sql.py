@@ -245,6 +245,40 @@ FROM ({ENGAGEMENT_LABEL_PANEL_SQL}) p JOIN ({CALENDAR_PHASE_SQL}) c USING (date)
 WHERE c.seasonflag > 0
 """
 
+# The daily roster panel: the last roster record per tracked player and day, status coded
+# (A 1, RM 2, D60 3, D10 4, D7 5, PL 6, SU 7, BRV 8, FME 9, RES 10, DEC 11, else 0) and the team
+# id read as a number.
+ROSTER_STATUS_PANEL_SQL = r"""
+WITH win AS (
+  SELECT arg_max(delivery_id, (sent_at, delivery_id)) AS delivery_id
+  FROM envelope GROUP BY date, shard),
+cells AS (
+  SELECT e.date, e.shard, e.rosters AS cell
+  FROM envelope e JOIN win USING (delivery_id)
+  WHERE json_valid(e.rosters) AND json_type(e.rosters) = 'ARRAY'),
+elems AS (
+  SELECT date, shard, pos, json_extract(cell, '$[' || pos || ']') AS rec
+  FROM (SELECT date, shard, cell, unnest(range(CAST(json_array_length(cell) AS BIGINT))) AS pos FROM cells)),
+recs AS (
+  SELECT strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE AS date, shard, pos,
+         json_extract_string(rec, '$.playerId') AS pid,
+         json_extract_string(rec, '$.statusCode') AS status,
+         json_extract_string(rec, '$.teamId') AS team
+  FROM elems WHERE json_type(rec) = 'OBJECT'),
+typed AS (
+  SELECT date, shard, pos,
+         CAST(regexp_extract(pid, '^\s*([+-]?\d+)', 1) AS BIGINT) AS playerId,
+         CAST(CASE status WHEN 'A' THEN 1 WHEN 'RM' THEN 2 WHEN 'D60' THEN 3 WHEN 'D10' THEN 4
+              WHEN 'D7' THEN 5 WHEN 'PL' THEN 6 WHEN 'SU' THEN 7 WHEN 'BRV' THEN 8 WHEN 'FME' THEN 9
+              WHEN 'RES' THEN 10 WHEN 'DEC' THEN 11 ELSE 0 END AS DOUBLE) AS statusCode,
+         CASE WHEN team = 'true' THEN 1.0 WHEN team = 'false' THEN 0.0
+              WHEN regexp_full_match(team, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(team) AS DOUBLE) END AS teamId
+  FROM recs WHERE regexp_full_match(pid, '\s*[+-]?\d+(\.0*)?\s*'))
+SELECT date, playerId, arg_max(statusCode, (shard, pos)) AS statusCode, arg_max(teamId, (shard, pos)) AS teamId
+FROM typed WHERE playerId IN (SELECT playerId FROM players WHERE playerForTestSetAndFuturePreds)
+GROUP BY date, playerId
+"""
+
 REFERENCE_SQL = {
     "event_day_stats": EVENT_DAY_STATS_SQL,
     "hitter_day_stats": HITTER_DAY_STATS_SQL,
@@ -269,4 +303,5 @@ REFERENCE_SQL = {
     "label_spine": LABEL_SPINE_SQL,
     "date_parts": DATE_PARTS_SQL,
     "in_season_spine": IN_SEASON_SPINE_SQL,
+    "roster_status_panel": ROSTER_STATUS_PANEL_SQL,
 }
