@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.textbytes import RangeHashes, flat_texts, mix, spread, text_slices
 from panelcast.session import table_path
 
-LENGTH, ANCHOR = 100, 20
+LENGTH, ANCHOR = 100, 14
 SLICE_BYTES, BUCKET_BYTES = 4 << 20, 5 << 20
 
 # A stretch of suffixes with one anchor: the row that it is from, its start, its number, its anchor's rank.
@@ -78,12 +78,12 @@ def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((copy, bucket))
         cut = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        rows = []
+        rows, pack = [], pa.Codec("zstd", compression_level=6)
         for part in np.split(order, cut[1:]) if len(order) else []:
             own = part[~copy[part]]
             text = data[spread(start[own], count[own] + LENGTH - 1)].tobytes()
             columns = b"".join(np.ascontiguousarray(found[c][part] if c != "doc" else np.diff(found[c][part], prepend=0)).tobytes() for c in STRETCH.names)
-            rows.append((int(bucket[part[0]]), len(part), len(text), pa.compress(columns, "zstd", asbytes=True), pa.compress(text, "zstd", asbytes=True)))
+            rows.append((int(bucket[part[0]]), len(part), len(text), pack.compress(columns, asbytes=True), pack.compress(text, asbytes=True)))
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, DEALT.types)], schema=DEALT)
 
 
@@ -149,10 +149,12 @@ def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, bucket in groupby(rows, lambda r: r["bucket"]):
         held, texts, size = [], [], 0
 
-        def settle() -> np.ndarray:
+        def settle(last: bool) -> np.ndarray:
             """Find the copies in what is held, and hold on to stretches with a first string only."""
             found, text = np.concatenate(held), np.concatenate(texts)
             out, keep = later_copies(found, text)
+            if last:
+                return out
             length = found["count"].astype(np.int64) + LENGTH - 1
             texts[:] = [text[spread((np.cumsum(length) - length)[keep], length[keep])]] if not keep.all() else [text]
             held[:] = [found[keep]]
@@ -168,10 +170,10 @@ def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             size += len(text)
             if size > limit:
-                yield ranges(settle())
+                yield ranges(settle(last=False))
                 size = len(texts[0])
                 limit = max(limit, 2 * size)
-        yield ranges(settle())
+        yield ranges(settle(last=True))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
