@@ -50,10 +50,18 @@ def first_last_nonnull(records: DataFrame, keys: Sequence[str], values: Mapping[
         *[pick(expr, F.when(expr.isNotNull(), ordering)).alias(name) for name, expr in values.items()])
 
 
-def sum_record(records: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Per key, each measure's sum; 0 when all values are NULL."""
-    return records.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(expr), F.lit(0.0)).alias(name) for name, expr in values.items()])
+def reduce_records(records: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key and measure with its ``total`` (0 without a value), ``highest`` and ``average``."""
+    packed = [F.struct(F.lit(m).alias("measure"), F.coalesce(F.sum(m), F.lit(0.0)).alias("total"),
+                       F.max(m).alias("highest"), F.avg(m).alias("average")).alias(m) for m in measures]
+    return (records.groupBy(*keys).agg(*packed)
+            .select(*keys, F.explode(F.array(*measures)).alias("_m")).select(*keys, "_m.*"))
+
+
+def first_known(records: DataFrame, key: str, attribute: str, order: Sequence[str] = ("date", *RECORD_ORDER)) -> DataFrame:
+    """One row per ``key``: its first non-null ``attribute`` in ``order``. A join on it never multiplies rows."""
+    known = records.where(F.col(key).isNotNull() & F.col(attribute).isNotNull())
+    return known.groupBy(key).agg(F.min_by(attribute, F.struct(*order)).alias(attribute))
 
 
 def to_long(panel: DataFrame, keys: Sequence[str], measures: Sequence[str],

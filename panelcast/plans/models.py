@@ -292,11 +292,11 @@ def _fit_targets(train_valid: DataFrame, feats: list[str], valid_flag: F.Column
 
 
 def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: str = P.DEFAULT_CUTOFF,
-                 fs: str = "f1", skip: int = 10, seed: int = 0, **params):
+                 fs: str = "f1", skip: int = 10, seed: int = 0, until: str | None = None, **params):
     """Fit, save and evaluate one model per target; returns (models, validation predictions).
 
     Training rows: labelled, in-season rows before ``cutoff``; early stopping watches the
-    rows from ``cutoff`` on. Models are saved under ``version``; validation MAE per target is
+    rows from ``cutoff`` on, up to ``until`` if that is given. Models are saved under ``version``; validation MAE per target is
     written next to them.
     """
     feats_df = model_features(spark, root, fs, skip)
@@ -304,6 +304,8 @@ def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: st
     cut = F.lit(cutoff).cast("date")
     train = feats_df.where((F.col("date") < cut) & (F.col("seasonflag") > 0))
     valid = feats_df.where(F.col("date") >= cut)
+    if until:
+        valid = valid.where(F.col("date") < F.lit(until).cast("date"))
     models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, seed=seed, **params)
     base = _model_dir(spark, root, version)
     for t, m in models.items():
@@ -320,13 +322,13 @@ def train_per_target(spark: SparkSession, root: str) -> DataFrame:
     return train_models(spark, root)[1]
 
 
-def load_models(spark: SparkSession, root: str, version: str = "v1") -> dict[str, PipelineModel]:
-    """Reload saved per-target models; trains and saves them first if this run has none."""
+def load_models(spark: SparkSession, root: str, version: str = "v1", **training) -> dict[str, PipelineModel]:
+    """Reload saved per-target models; if this run has none, trains them with ``training`` and saves them."""
     base = _model_dir(spark, root, version)
     try:
         return {t: PipelineModel.load(f"{base}/{t}") for t in P.TARGETS}
     except Exception:
-        train_models(spark, root, version)
+        train_models(spark, root, version, **training)
         return {t: PipelineModel.load(f"{base}/{t}") for t in P.TARGETS}
 
 
@@ -355,7 +357,7 @@ def refit_full_history(spark: SparkSession, root: str, rounds: dict[str, int] |
 
 
 def train_variants(spark: SparkSession, root: str, seeds=(0, 1, 2), colsamples=(0.6, 0.8),
-                   feature_sets=("f1", "f2"), cutoff: str = P.DEFAULT_CUTOFF, max_iter: int = 15) -> DataFrame:
+                   feature_sets=("f1", "f2"), cutoff: str = P.DEFAULT_CUTOFF) -> DataFrame:
     """Validation MAE per (feature set, seed, column-sampling rate, target)."""
     cut = F.lit(cutoff).cast("date")
     rows = []
@@ -367,7 +369,7 @@ def train_variants(spark: SparkSession, root: str, seeds=(0, 1, 2), colsamples=(
         for seed in seeds:
             for cs in colsamples:
                 models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, seed=seed,
-                                      featureSubsetStrategy=str(cs), maxIter=max_iter)
+                                      featureSubsetStrategy=str(cs))
                 preds = score_models(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
                 for t in P.TARGETS:
                     rows.append(preds.where(F.col(f"_y_{t}").isNotNull()).agg(
@@ -377,7 +379,7 @@ def train_variants(spark: SparkSession, root: str, seeds=(0, 1, 2), colsamples=(
 
 
 def backtest(spark: SparkSession, root: str, cutoffs=("2024-06-01", "2024-08-01", "2025-05-01"),
-             skips=(3, 10), horizon_days: int = 30, max_iter: int = 15) -> DataFrame:
+             skips=(3, 10), horizon_days: int = 30) -> DataFrame:
     """Validation MAE per (cutoff, label skip, target) on time-ordered holdouts.
 
     Each configuration trains on in-season rows before the cutoff and validates on the spine
@@ -391,7 +393,7 @@ def backtest(spark: SparkSession, root: str, cutoffs=("2024-06-01", "2024-08-01"
             cut = F.lit(cutoff).cast("date")
             train = feats_df.where((F.col("date") < cut) & (F.col("seasonflag") > 0))
             valid = feats_df.where((F.col("date") >= cut) & (F.col("date") < F.date_add(cut, horizon_days)))
-            models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, maxIter=max_iter)
+            models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut)
             preds = score_models(models, valid.select(*KEY, *feats, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS]))
             for t in P.TARGETS:
                 rows.append(preds.where(F.col(f"_y_{t}").isNotNull()).agg(

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.coerce import coerce_numeric, map_values, parse_whole_id
-from panelcast.operators.panels import (densify, first_last_nonnull, last_record, mean_record,
+from panelcast.operators.panels import (densify, first_known, first_last_nonnull, last_record, mean_record, reduce_records,
                                         restrict_to_universe, to_long, tracked_universe)
 from panelcast.plans import preset as P
-from panelcast.sources.envelope import (current_envelope, explode_feed, screen_cells,
+from panelcast.sources.envelope import (current_envelope, explode_feed, numbers_as_text, screen_cells,
                                         winning_deliveries)
 from panelcast.sources.tables import fingerprint, materialize, read_table
 from panelcast.session import run_root
@@ -40,9 +40,14 @@ def team_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_records(spark: SparkSession, root: str, feed: str, fields, latest: bool = True,
-                 as_map: bool = False) -> DataFrame:
-    """Records of ``feed`` from the current delivery of each (date, shard)."""
+                 as_map: bool = False, as_written: bool = False) -> DataFrame:
+    """Records of ``feed`` from the current delivery of each (date, shard).
+
+    ``as_written`` keeps the spelling of numbers, for jobs that show the feed's text.
+    """
     env = current_envelope(envelope(spark, root), [feed], latest=latest)
+    if as_written:
+        env = env.withColumn(feed, numbers_as_text(F.col(feed)))
     return explode_feed(env, feed, fields, as_map=as_map)
 
 
@@ -99,19 +104,40 @@ def rejects_path(spark: SparkSession, root: str) -> str:
 
 def explode_roster_records(spark: SparkSession, root: str) -> DataFrame:
     """Roster records of current deliveries, fields kept as their JSON text."""
-    return feed_records(spark, root, "rosters", ["playerId", "teamId", "statusCode"]).select(
+    return feed_records(spark, root, "rosters", ["playerId", "teamId", "statusCode"], as_written=True).select(
         "delivery_id", "pos", "date", "shard", "playerId", "teamId", "statusCode")
 
 
 def coerce_label_values(spark: SparkSession, root: str) -> DataFrame:
     """Each raw target1 of the label feed next to the number it reads as."""
-    recs = feed_records(spark, root, P.LABEL_FEED, ["target1"], as_map=True)
+    recs = feed_records(spark, root, P.LABEL_FEED, ["target1"], as_map=True, as_written=True)
     raw = F.when(F.map_contains_key("rec", "target1"),
                  F.coalesce(F.col("rec")["target1"], F.lit("null")))
     value = coerce_numeric(F.col("rec")["target1"])
     return recs.select("delivery_id", "pos", raw.alias("raw"), value.alias("value"))
 
 
+# ---------------------------------------------------------------- feed checks
+
+def feed_daily_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """Sum, largest value and mean of every box-score count per player and day.
+
+    All players count, tracked or not, and every record of the day, repeats included.
+    """
+    counts = P.BOX_GROUP2 + P.BOX_GROUP3 + P.BOX_GROUP4 + P.BOX_GROUP5
+    recs = feed_records(spark, root, "playerBoxScores", ["playerId"] + counts)
+    recs = recs.select("date", parse_whole_id("playerId").alias("playerId"), *[coerce_numeric(c).alias(c) for c in counts])
+    return reduce_records(recs.where(F.col("playerId").isNotNull()), ["date", "playerId"], counts)
+
+
+def lookup_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the label panel with its player's first known team."""
+    recs = feed_records(spark, root, "rosters", ["playerId", "teamId"])
+    recs = recs.select(parse_whole_id("playerId").alias("playerId"), "date", "shard", "pos", coerce_numeric("teamId").alias("teamId"))
+    labels = engagement_label_panel(spark, root).select("date", "playerId")
+    return labels.join(first_known(recs, "playerId", "teamId"), "playerId", "left").select("date", "playerId", "teamId")
+
+
 # ---------------------------------------------------------------- player panels
 
 def engagement_label_panel(spark: SparkSession, root: str, cutoff: str | None = None,

@@ -57,6 +57,16 @@ def current_envelope(envelope: DataFrame, columns: Sequence[str], latest: bool =
     return envelope.select(*cols).join(winners, "delivery_id", "left_semi")
 
 
+def bare(text: Column) -> Column:
+    """``text`` without the white space that JSON allows around a value."""
+    return F.trim(text, F.lit(" \t\r\n"))
+
+
+def numbers_as_text(cell: Column) -> Column:
+    """Put the numbers of a cell's fields in quotes, so that parsing keeps them as they are written."""
+    return F.regexp_replace(cell, r'("(?:[^"\\]|\\.)*"\s*:\s*)(-?\d[\d.eE+-]*)(?=\s*[,}])', '$1"$2"')
+
+
 def _as_texts(cell: Column) -> Column:
     return F.from_json(cell, T.ArrayType(T.StringType()))
 
@@ -64,7 +74,7 @@ def _as_texts(cell: Column) -> Column:
 def _strict_array(cell: Column) -> Column:
     # Spark's JSON reader accepts a lone object as a one-element array and ignores trailing
     # text; a feed cell must be a complete array.
-    return F.ltrim(cell).startswith("[") & F.rtrim(cell).endswith("]")
+    return bare(cell).startswith("[") & bare(cell).endswith("]")
 
 
 def cell_status(cell: Column) -> tuple[Column, Column]:
@@ -73,10 +83,10 @@ def cell_status(cell: Column) -> tuple[Column, Column]:
     Empty: NULL, blank, one of the empty markers, or an array with no elements. Malformed:
     anything else that is not a complete JSON array of objects.
     """
-    trimmed = F.trim(cell)
+    trimmed = bare(cell)
     texts = _as_texts(cell)
     is_array = _strict_array(cell) & texts.isNotNull()
-    objects_only = F.forall(texts, lambda e: e.isNotNull() & F.ltrim(e).startswith("{"))
+    objects_only = F.forall(texts, lambda e: e.isNotNull() & bare(e).startswith("{"))
     status = (F.when(cell.isNull() | (trimmed == "") | trimmed.isin(*EMPTY_MARKERS), F.lit("empty"))
               .when(is_array & (F.size(texts) == 0), F.lit("empty"))
               .when(is_array & objects_only, F.lit("ok"))
@@ -100,8 +110,8 @@ def screen_cells(envelope: DataFrame, feeds: Sequence[str]) -> DataFrame:
 def record_array(cell: Column, fields: Sequence[str], as_map: bool = False) -> Column:
     """Parse a feed cell into an array of records with every field as STRING.
 
-    Fields keep their JSON text (``7.0`` stays ``'7.0'``; strings lose their quotes; JSON
-    null is NULL). A cell that is not a complete JSON array yields NULL. Elements that are
+    Strings lose their quotes and JSON null is NULL. Numbers keep their value; to keep their spelling too
+    (``10000003.0``), pass the cell through ``numbers_as_text``. A cell that is not a complete JSON array yields NULL. Elements that are
     not objects become NULL but keep their position. With ``as_map`` each record is a
     ``map<string,string>`` so that an absent field can be told from a JSON null.
     """
@@ -109,7 +119,7 @@ def record_array(cell: Column, fields: Sequence[str], as_map: bool = False) -> C
                 T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     whole = F.from_json(cell, T.ArrayType(rec_type))
     per_element = F.transform(
-        _as_texts(cell), lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, rec_type)))
+        _as_texts(cell), lambda e: F.when(bare(e).startswith("{"), F.from_json(e, rec_type)))
     # The whole-array parse is the fast path; arrays holding non-objects fall back to a
     # per-element parse, evaluated only when the fast path gives NULL.
     return F.when(_strict_array(cell), F.coalesce(whole, per_element))
