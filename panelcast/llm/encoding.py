@@ -2,8 +2,8 @@
 
 Texts repeat most of their words, while a BPE encoder works each one out anew. Texts are cut where
 every tokenizer of the supported kinds starts a new token anyway: before a space or line break that
-follows a character other than white space, and around a single line break. The pieces are encoded
-one by one, so the ids of a text are those of its pieces in order, and a piece that a Python worker
+follows a character other than white space, around a single line break, and between a letter or digit
+and a mark such as a comma. The pieces are encoded one by one, so the ids of a text are those of its pieces in order, and a piece that a Python worker
 has met before costs a lookup.
 """
 
@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 from panelcast.llm.textbytes import flat_texts, slices, spread, worker_state
 
 SPACE, BREAK = 0x20, 0x0A
+ALPHANUMERIC = np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
+MARK = np.array([SPACE < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 
 def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -38,6 +40,10 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     solid[high[((before == 0xC2) & ((data[high] == 0x85) | (data[high] == 0xA0))) | ((lead3 >= 0xE1) & (lead3 <= 0xE3))]] = False
     cut = np.zeros(n + 1, bool)
     cut[1:n] = blank[1:] & solid[:-1]
+    # A mark never shares a token with a letter or digit before it, so "word," needs no entry beside "word".
+    alphanumeric = ALPHANUMERIC[data]
+    alphanumeric[high[(before == 0xC3) & (data[high] != 0x97) & (data[high] != 0xB7)]] = True  # letters with accents
+    cut[1:n] |= alphanumeric[:-1] & MARK[data[1:]]
     # A lone line break between two other characters is a token of its own.
     if n > 2:
         lone = (data[1:-1] == BREAK) & solid[:-2] & (data[2:] > SPACE) & (data[2:] < 0x7F)
@@ -49,7 +55,7 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes texts with one tokenizer and remembers up to ``keep`` pieces."""
 
-    def __init__(self, tokenizer_json: str, keep: int = 600_000):
+    def __init__(self, tokenizer_json: str, keep: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer.no_truncation()
