@@ -95,6 +95,22 @@ def trailing_label_quantiles(spark, root, n=30, skip=3, probs=(0.05, 0.25, 0.75,
     return _pit(spark, root, PP.engagement_label_panel(spark, root), feats, skip)
 
 
+def daily_rank_features(spark, root, n=30, skip=10):
+    """Mean and best of each player's daily rank over the last ``n`` label dates known ``skip`` days before.
+
+    A rank is scaled to 0 (best of the day) .. 1 (last), so it does not depend on how high a day's labels run.
+    """
+    labels = PP.engagement_label_panel(spark, root)
+    day = Window.partitionBy("date")
+    scores = {}
+    for t in P.TARGETS:
+        ranked, place = F.count(t).over(day), F.rank().over(day.orderBy(F.col(t).desc_nulls_last()))
+        scores[t] = F.when(F.col(t).isNotNull(), F.when(ranked > 1, (place - 1) / (ranked - 1)).otherwise(0.0))
+    ranks = labels.select("date", "playerId", *[x.alias(t) for t, x in scores.items()])
+    feats = [Feature(t, r, n, 0.0, name=f"{t}_rank{label}{n}") for t in P.TARGETS for r, label in (("mean", "mean"), ("min", "best"))]
+    return _pit(spark, root, ranks, feats, skip)
+
+
 def full_window_label_mean(spark, root, n=30, skip=10):
     """Label mean over exactly the last ``n`` label dates; while history is shorter, the value
     at the first label date."""

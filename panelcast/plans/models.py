@@ -8,11 +8,12 @@ Fitted models are saved under a version in the run's folder and reloaded for sco
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -25,8 +26,9 @@ from panelcast.operators.pointintime import Feature, point_in_time, population_t
 from panelcast.plans import features as FT
 from panelcast.plans import panels as PP
 from panelcast.plans import preset as P
+from panelcast.plans.feature_specs import feature_matrix
 from panelcast.session import run_root
-from panelcast.sources.tables import fingerprint, materialize
+from panelcast.sources.tables import fingerprint, materialize, read_table
 
 KEY = ["date", "playerId"]
 
@@ -404,106 +406,52 @@ def backtest(spark: SparkSession, root: str, cutoffs=("2024-06-01", "2024-08-01"
 
 # ---------------------------------------------------------------- feed-forward network scoring
 
-def network_forward(x: np.ndarray, w: dict) -> np.ndarray:
-    """Forward pass: batch norm, linear, ReLU, gated residual h + h tanh(W h + b), ReLU, linear."""
-    z = (x - w["bn_mean"]) / np.sqrt(w["bn_var"] + 1e-5) * w["bn_gamma"] + w["bn_beta"]
-    h = np.maximum(z @ w["w1"] + w["b1"], 0.0)
-    h = h + h * np.tanh(h @ w["wg"] + w["bg"])
-    h = np.maximum(h, 0.0)
-    return h @ w["w2"] + w["b2"]
+def stored_networks(spark: SparkSession, root: str) -> dict[str, dict[str, np.ndarray]]:
+    """The stored networks' weights by layer. Their size is fixed, so they are read as a whole."""
+    layers = defaultdict(list)
+    for r in read_table(spark, root, "network_units").orderBy("network", "layer", "unit").collect():
+        layers[r.network, r.layer].append(r)
+    nets: dict[str, dict[str, np.ndarray]] = defaultdict(dict)
+    for (network, layer), units in layers.items():
+        nets[network][layer] = np.array([u.weights for u in units])
+        nets[network][f"{layer}_bias"] = np.array([u.bias for u in units])
+    return dict(nets)
 
 
-def network_score(df: DataFrame, features: list[str], weight_sets: list[dict], bounds: dict[str, tuple[float, float]],
-                  targets: list[str] = P.TARGETS) -> DataFrame:
-    """Score rows with each stored weight set and average them, in Arrow batches.
+def network_forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Outputs of one network for rows of raw inputs.
 
-    Missing inputs are set to 0, then min-max scaled by the training ``bounds`` and clipped to
-    [0, 1]; outputs are mapped back by (10 p)^2. The weights travel to the executors inside
-    the function closure (a few kilobytes), and each task scores whole Arrow batches.
+    Inputs are scaled to [0, 1] by their bounds and standardized; then come a dense layer, a gated layer that
+    adds h tanh(W h + b) to its input h, and the output layer.
     """
-    lo = np.array([bounds[c][0] for c in features])
-    rng = np.array([(bounds[c][1] - bounds[c][0]) or 1.0 for c in features])
-    keep = [c for c in df.columns if c not in features]
+    low, high, mean, variance, gain = w["input"].T
+    x = np.clip((np.nan_to_num(x) - low) / np.where(high > low, high - low, 1.0), 0.0, 1.0)
+    x = (x - mean) / np.sqrt(variance + 1e-5) * gain + w["input_bias"]
+    h = np.maximum(x @ w["fc1"].T + w["fc1_bias"], 0.0)
+    h = np.maximum(h + h * np.tanh(h @ w["h1"].T + w["h1_bias"]), 0.0)
+    return h @ w["classifier"].T + w["classifier_bias"]
+
+
+def network_score(df: DataFrame, inputs: list[str], networks: Sequence[dict[str, np.ndarray]]) -> DataFrame:
+    """Score rows with each network and average them, in Arrow batches. Missing inputs count as 0.
+
+    Outputs are on the scale of ``sqrt_label`` and mapped back. The other columns of ``df`` are kept.
+    """
+    keep = [c for c in df.columns if c not in inputs]
 
     def score(batches):
         for pdf in batches:
-            x = pdf[features].astype("float64").fillna(0.0).to_numpy()
-            x = np.clip((x - lo) / rng, 0.0, 1.0)
-            p = np.mean([network_forward(x, w) for w in weight_sets], axis=0)
-            out = pdf[keep].copy()
-            for i, t in enumerate(targets):
-                out[t] = np.square(10.0 * p[:, i])
-            yield out
+            x = pdf[inputs].to_numpy("float64")
+            p = np.mean([network_forward(x, w) for w in networks], axis=0)
+            yield pdf[keep].assign(**{t: np.square(10.0 * p[:, i]) for i, t in enumerate(P.TARGETS)})
 
     schema = df.select(*keep).schema
-    for t in targets:
+    for t in P.TARGETS:
         schema = schema.add(t, "double")
     return df.mapInPandas(score, schema)
 
 
-def fit_network_weights(df: DataFrame, features: list[str], hidden: int, seed: int,
-                        bounds: dict[str, tuple[float, float]], ridge: float = 1.0) -> dict:
-    """Weights of a random-feature network whose output layer is fitted by ridge regression.
-
-    The hidden layer is drawn from ``seed``; the normal equations of the output layer are
-    summed on the executors (one small matrix per partition) and solved on the driver.
-    """
-    rs = np.random.default_rng(seed)
-    d = len(features)
-    w = {"bn_mean": np.full(d, 0.5), "bn_var": np.full(d, 1.0 / 12.0), "bn_gamma": np.ones(d), "bn_beta": np.zeros(d),
-         "w1": rs.normal(0, 1.0 / np.sqrt(d), (d, hidden)), "b1": rs.normal(0, 0.1, hidden),
-         "wg": rs.normal(0, 1.0 / np.sqrt(hidden), (hidden, hidden)), "bg": np.zeros(hidden)}
-    lo = np.array([bounds[c][0] for c in features])
-    rng = np.array([(bounds[c][1] - bounds[c][0]) or 1.0 for c in features])
-    k = len(P.TARGETS)
-
-    def normal_eq(batches):
-        for pdf in batches:
-            x = np.clip((pdf[features].astype("float64").fillna(0.0).to_numpy() - lo) / rng, 0.0, 1.0)
-            z = (x - w["bn_mean"]) / np.sqrt(w["bn_var"] + 1e-5)
-            h = np.maximum(z @ w["w1"] + w["b1"], 0.0)
-            h = np.maximum(h + h * np.tanh(h @ w["wg"] + w["bg"]), 0.0)
-            h1 = np.hstack([h, np.ones((len(h), 1))])
-            y = np.sqrt(np.clip(pdf[P.TARGETS].astype("float64").fillna(0.0).to_numpy(), 0, None)) / 10.0
-            yield pd.DataFrame({"xtx": [(h1.T @ h1).ravel().tolist()], "xty": [(h1.T @ y).ravel().tolist()]})
-
-    parts = df.select(*features, *P.TARGETS).mapInPandas(normal_eq, "xtx array<double>, xty array<double>")
-    # Sum the per-partition matrices entry by entry: a grouped sum keyed by matrix cell, so
-    # no task ever holds more than one partial matrix and the driver receives only the total.
-    cells = parts.select(F.posexplode(F.concat("xtx", "xty")).alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-    m = hidden + 1
-    flat = np.zeros(m * m + m * k)
-    for r in cells.collect():
-        flat[r["i"]] = r["v"]
-    xtx = flat[: m * m].reshape(m, m)
-    xty = flat[m * m:].reshape(m, k)
-    beta = np.linalg.solve(xtx + ridge * np.eye(m), xty)
-    w["w2"], w["b2"] = beta[:-1], beta[-1]
-    return w
-
-
-def network_batch_score(spark: SparkSession, root: str, weight_seeds=(0, 1), hidden: int = 32,
-                        cutoff: str = P.DEFAULT_CUTOFF) -> DataFrame:
-    """Score every spine row with stored network weight sets and average them.
-
-    The weight sets are fitted on the training period (scaler bounds included), stored as
-    an ``.npz`` file per set under the run folder, reloaded and applied batch-wise.
-    """
-    import io
-
-    feats_df = model_features(spark, root)
-    feats = feature_columns(feats_df)
-    train = feats_df.where(F.col("date") < F.lit(cutoff).cast("date"))
-    b = train.agg(*[a for c in feats for a in (F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"))]).first()
-    bounds = {c: (b[f"{c}__lo"] or 0.0, b[f"{c}__hi"] or 0.0) for c in feats}
-    base = f"{run_root(spark)}/network-{fingerprint(root, weight_seeds, hidden, cutoff)}"
-    sets = []
-    for seed in weight_seeds:
-        w = fit_network_weights(train, feats, hidden, seed, bounds)
-        buf = io.BytesIO()
-        np.savez(buf, **w)
-        blob = spark.createDataFrame([(seed, bytearray(buf.getvalue()))], "seed int, weights binary")
-        blob.write.mode("overwrite").parquet(f"{base}/seed={seed}")
-        stored = spark.read.parquet(f"{base}/seed={seed}").first()["weights"]
-        sets.append(dict(np.load(io.BytesIO(bytes(stored)))))
-    return network_score(feats_df.select(*KEY, *feats), feats, sets, bounds).select(*KEY, *P.TARGETS)
+def network_batch_score(spark: SparkSession, root: str, feature_set: str = "f1") -> DataFrame:
+    """Score every player-day with the stored networks, whose inputs are the features of ``feature_set`` in order."""
+    feats, inputs = feature_matrix(spark, root, feature_set)
+    return network_score(feats.select(*KEY, *inputs), inputs, list(stored_networks(spark, root).values()))
