@@ -6,8 +6,9 @@ probability is its share of the class in the corpus. The sum of a document's con
 its pseudo-likelihood, is its score.
 
 The network sees the corpus as the counts of all (left, word, right) class triples. They say everything that
-the documents hold about its windows, have a fixed size however large the corpus is, and let numpy
-train on all documents at once.
+the documents hold about its windows and let numpy train on all documents at once. The vocabulary has every word of
+the corpus and grows with it, so it stays a table: scoring joins it to the distinct words of a slice of texts.
+The most frequent words are alone in their classes and need no look-up, so no word can crowd the join.
 """
 
 from __future__ import annotations
@@ -20,45 +21,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.storage import store
 from panelcast.llm.textbytes import RangeHashes, flat_texts, text_slices, word_spans
 from panelcast.session import table_path
 
 CLASSES, FREQUENT, SHAPES = 64, 31, 32  # class 0 stands for the ends of a text
-SHAPE_WORDS = 1 << 13  # words are told apart by a hash of this many values within a shape
+SLICE_BYTES = 1 << 20
 NOT_BLANK = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
 
 
-def word_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of every word, and which text it is in. A number says a word's shape and part of its hash."""
+def word_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An id for every word, and which text it is in. The lowest bits of an id say the word's shape, the others are a hash."""
     data, offsets = flat_texts(column)
     start, end, text = word_spans(data, offsets, NOT_BLANK)
-    hashes = RangeHashes(data).ranges(start, end) % np.uint64(SHAPE_WORDS)
     shape = np.minimum(end - start, 8) - 1 + 8 * (data[end - 1] % 4).astype(np.int64)
-    return shape * SHAPE_WORDS + hashes.astype(np.int64), text
+    return (RangeHashes(data).ranges(start, end).view(np.int64) & -SHAPES) | shape, text
 
 
-def count_cells(docs: DataFrame, cells: int, of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """How often each of ``cells`` numbers occurs in what ``of`` makes of the texts."""
+def count_numbers(docs: DataFrame, of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """How often each number occurs (``number``, ``n``) in what ``of`` makes of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
-        for batch in text_slices(batches, "text", 8 << 20):
-            total += np.bincount(of(batch.column("text")), minlength=cells)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["cell", "n"])
+        for batch in text_slices(batches, "text", 8 * SLICE_BYTES):
+            number, n = np.unique(of(batch.column("text")), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(n)], names=["number", "n"])
 
-    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(cells, np.int64)
-    out[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy()
-    return out
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
 
 
-def word_classes(counts: np.ndarray) -> np.ndarray:
-    """The class of each word number."""
-    classes = FREQUENT + 1 + np.arange(len(counts)) // SHAPE_WORDS
-    top = np.argsort(-counts, kind="stable")[:FREQUENT]
-    classes[top] = 1 + np.arange(FREQUENT)
-    return classes.astype(np.uint8)
+def word_classes(ids: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The class of each word, given the ids of the most frequent ones in ascending order."""
+    classes = FREQUENT + 1 + (ids & (SHAPES - 1))
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, ids), len(frequent) - 1)
+        classes = np.where(frequent[at] == ids, 1 + at, classes)
+    return classes
 
 
 def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -102,45 +100,76 @@ def train_network(counts: np.ndarray, width: int = 32, steps: int = 400, rate: f
 
 @dataclass(frozen=True)
 class MaskedModel:
-    classes: np.ndarray  # of each word number
-    within: np.ndarray  # log share of each word number in its class
+    frequent: np.ndarray  # ids of the words with a class of their own
     between: np.ndarray  # log-probability of a class between two others, by window number
-
-    def word_scores(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Conditional log-probability of every word, and which text it is in."""
-        numbers, text = word_numbers(column)
-        return self.between[windows(self.classes[numbers], text)] + self.within[numbers], text
+    vocabulary: DataFrame  # how often each other word occurs
+    shape_totals: np.ndarray  # occurrences of each shape's words, with a half for each and for an unknown one
 
 
 def train_masked_model(docs: DataFrame) -> MaskedModel:
     """Learn from every word of every text. Null and empty texts have none."""
-    counts = count_cells(docs, SHAPES * SHAPE_WORDS, lambda column: word_numbers(column)[0])
-    classes = word_classes(counts)
+    words = store(count_numbers(docs, lambda column: word_ids(column)[0]), "vocabulary")
+    frequent = np.array(sorted(r.number for r in words.orderBy(F.desc("n"), "number").limit(FREQUENT).collect()), np.int64)
+    vocabulary = words.where(~F.col("number").isin(frequent.tolist())).select(F.col("number").alias("word"), "n")
+    totals = np.full(SHAPES, 0.5)
+    for r in vocabulary.groupBy(F.col("word").bitwiseAND(F.lit(SHAPES - 1)).alias("shape")).agg((F.sum("n") + F.count("n") / 2).alias("n")).collect():
+        totals[r.shape] += r.n
 
     def seen(column: pa.Array) -> np.ndarray:
-        numbers, text = word_numbers(column)
-        return windows(classes[numbers], text)
+        ids, text = word_ids(column)
+        return windows(word_classes(ids, frequent), text)
+
+    cells = count_numbers(docs, seen).toPandas()
+    counts = np.zeros(CLASSES ** 3, np.int64)
+    counts[cells["number"].to_numpy(np.int64)] = cells["n"]
+    return MaskedModel(frequent, train_network(counts), vocabulary, totals)
+
 
-    in_class = np.bincount(classes, counts + 0.5, CLASSES)
-    within = np.log((counts + 0.5) / in_class[classes])
-    return MaskedModel(classes, within, train_network(count_cells(docs, CLASSES ** 3, seen)))
+CODED = "doc_id array<long>, n_words array<long>, between array<double>, n_rare array<long>, words array<long>, picks array<int>"
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``mean_log_likelihood``.
 
     A text without words has a sum of 0 and no mean. Rows that repeat are scored each; other columns are left out.
+    A word that the model hasn't met counts as half an occurrence.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 8 << 20):
-            scores, text = model.word_scores(batch.column("text"))
-            n, total = np.bincount(text, minlength=batch.num_rows), np.bincount(text, scores, batch.num_rows).astype(float)
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total), mean], names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+    frequent, between, totals = model.frequent, model.between, model.shape_totals
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each slice of texts: class scores, and the words to look up with the places that need them."""
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            ids, text = word_ids(batch.column("text"))
+            classes = word_classes(ids, frequent)
+            rare = classes > FREQUENT
+            words, picks = np.unique(ids[rare], return_inverse=True)
+            n = batch.num_rows
+            lists = [batch.column("doc_id"), np.bincount(text, minlength=n), np.bincount(text, between[windows(classes, text)], n).astype(float),
+                     np.bincount(text[rare], minlength=n), words, picks.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in lists],
+                                             names=["doc_id", "n_words", "between", "n_rare", "words", "picks"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                part = {c: batch.column(c)[k].values for c in batch.schema.names}
+                doc_id, n_words, score, n_rare, words, picks = (part[c] for c in ("doc_id", "n_words", "between", "n_rare", "words", "picks"))
+                words, n_words = words.to_numpy(), n_words.to_numpy()
+                known = np.zeros(len(words))
+                if part["found"] is not None:
+                    known[part["found"].field("at").to_numpy()] = part["found"].field("n").to_numpy()
+                shares = np.log((known + 0.5) / totals[words & (SHAPES - 1)])
+                text = np.repeat(np.arange(len(n_words)), n_rare.to_numpy())
+                total = score.to_numpy() + np.bincount(text, shares[picks.to_numpy()], len(n_words))
+                mean = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
+                yield pa.RecordBatch.from_arrays([doc_id, pa.array(n_words), pa.array(total), mean], names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    coded = store(texts.mapInArrow(code, CODED).withColumn("slice", F.monotonically_increasing_id()), "coded")
+    found = (coded.select("slice", F.posexplode("words").alias("at", "word")).join(model.vocabulary, "word")
+             .groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("found")))
+    return coded.join(found, "slice", "left").drop("slice").mapInArrow(
+        add_up, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,38 @@ def test_real_word_order_is_likelier_than_shuffled(spark, small_root):
     model = language_model.train_masked_model(seen)
     rng = random.Random(0)
     mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in unseen]
-    real, shuffled = (np.bincount(text, s) for s, text in (model.word_scores(pa.array(x)) for x in (unseen, mixed)))
-    assert np.mean(real > shuffled) > 0.8
-    rows = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame([(1, None), (2, "a"), (3, " ")], "doc_id long, text string"), model).collect()}
-    assert rows[1].n_words == rows[3].log_likelihood == 0 and rows[1].mean_log_likelihood is None and rows[2].log_likelihood < 0
-    assert np.isfinite(language_model.train_masked_model(docs.limit(0)).between).all()
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(unseen + mixed)], "doc_id long, text string")
+    score = {r.doc_id: r.log_likelihood for r in language_model.score_documents(rows, model).collect()}
+    assert len(score) == 2 * len(unseen) and np.mean([score[i] > score[i + len(unseen)] for i in range(len(unseen))]) > 0.8
+
+
+def test_likelihoods_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 1)
+    docs = spark.createDataFrame([(1, "the cat the dog the"), (2, "the cow"), (3, None), (3, None), (None, " ")], "doc_id long, text string")
+    model = language_model.train_masked_model(docs)
+    assert {r.n for r in model.vocabulary.collect()} == {1} and model.vocabulary.count() == 3
+    new = docs.union(spark.createDataFrame([(4, "the cat the yak the"), (5, "the the")], docs.schema))
+
+    def by_hand(text):
+        ids, of = language_model.word_ids(pa.array([text], pa.string()))
+        classes = language_model.word_classes(ids, model.frequent)
+        known = {r.word: r.n for r in model.vocabulary.collect()}
+        shares = [0.0 if c == 1 else np.log((known.get(int(w), 0) + 0.5) / model.shape_totals[w & 31]) for w, c in zip(ids, classes)]
+        return model.between[language_model.windows(classes, of)].sum() + sum(shares)
+
+    rows = language_model.score_documents(new, model).collect()
+    assert len(rows) == 7
+    texts = {r.doc_id: r.text for r in new.collect()}
+    for r in rows:
+        assert np.isclose(r.log_likelihood, by_hand(texts[r.doc_id])) and r.n_words == len((texts[r.doc_id] or "").split())
+        assert (r.mean_log_likelihood is None) == (r.n_words == 0)
+
+
+def test_model_of_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    model = language_model.train_masked_model(docs)
+    assert np.isfinite(model.between).all() and language_model.score_documents(docs, model).count() == 0
+    assert language_model.score_documents(spark.createDataFrame([(1, "new words")], docs.schema), model).first().log_likelihood < 0
 
 
 def test_network_learns_the_counts_of_windows():
