@@ -6,9 +6,10 @@ probability is its share of the class in the corpus. The sum of a document's con
 its pseudo-likelihood, is its score.
 
 The network sees the corpus as the counts of all (left, word, right) class triples. They say everything that
-the documents hold about its windows and let numpy train on all documents at once. The vocabulary has every word of
-the corpus and grows with it, so it stays a table: scoring joins it to the distinct words of a slice of texts.
-The most frequent words are alone in their classes and need no look-up, so no word can crowd the join.
+the documents hold about its windows and let numpy train on all documents at once. The vocabulary grows with the
+corpus, so it stays a table: scoring joins it to the distinct words of a slice of texts. It lists the words that
+occur twice or more; any other counts as one that occurs once. The most frequent words are alone in their
+classes and need no look-up, so no word can crowd the join.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from panelcast.llm.textbytes import RangeHashes, flat_texts, text_slices, word_s
 from panelcast.session import table_path
 
 CLASSES, FREQUENT, SHAPES = 64, 31, 32  # class 0 stands for the ends of a text
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 NOT_BLANK = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
 
 
@@ -42,7 +43,7 @@ def count_numbers(docs: DataFrame, of: Callable[[pa.Array], np.ndarray]) -> Data
     """How often each number occurs (``number``, ``n``) in what ``of`` makes of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 8 * SLICE_BYTES):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             number, n = np.unique(of(batch.column("text")), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(n)], names=["number", "n"])
 
@@ -52,7 +53,7 @@ def count_numbers(docs: DataFrame, of: Callable[[pa.Array], np.ndarray]) -> Data
 
 def word_classes(ids: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The class of each word, given the ids of the most frequent ones in ascending order."""
-    classes = FREQUENT + 1 + (ids & (SHAPES - 1))
+    classes = CLASSES - SHAPES + (ids & (SHAPES - 1))
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, ids), len(frequent) - 1)
         classes = np.where(frequent[at] == ids, 1 + at, classes)
@@ -102,18 +103,14 @@ def train_network(counts: np.ndarray, width: int = 32, steps: int = 400, rate: f
 class MaskedModel:
     frequent: np.ndarray  # ids of the words with a class of their own
     between: np.ndarray  # log-probability of a class between two others, by window number
-    vocabulary: DataFrame  # how often each other word occurs
-    shape_totals: np.ndarray  # occurrences of each shape's words, with a half for each and for an unknown one
+    vocabulary: DataFrame  # how often each other word occurs, if more than once
+    shape_totals: np.ndarray  # how many other words have each shape, with one more for an unknown word
 
 
 def train_masked_model(docs: DataFrame) -> MaskedModel:
     """Learn from every word of every text. Null and empty texts have none."""
-    words = store(count_numbers(docs, lambda column: word_ids(column)[0]), "vocabulary")
+    words = store(count_numbers(docs, lambda column: word_ids(column)[0]).where("n > 1"), "vocabulary")
     frequent = np.array(sorted(r.number for r in words.orderBy(F.desc("n"), "number").limit(FREQUENT).collect()), np.int64)
-    vocabulary = words.where(~F.col("number").isin(frequent.tolist())).select(F.col("number").alias("word"), "n")
-    totals = np.full(SHAPES, 0.5)
-    for r in vocabulary.groupBy(F.col("word").bitwiseAND(F.lit(SHAPES - 1)).alias("shape")).agg((F.sum("n") + F.count("n") / 2).alias("n")).collect():
-        totals[r.shape] += r.n
 
     def seen(column: pa.Array) -> np.ndarray:
         ids, text = word_ids(column)
@@ -122,17 +119,18 @@ def train_masked_model(docs: DataFrame) -> MaskedModel:
     cells = count_numbers(docs, seen).toPandas()
     counts = np.zeros(CLASSES ** 3, np.int64)
     counts[cells["number"].to_numpy(np.int64)] = cells["n"]
-    return MaskedModel(frequent, train_network(counts), vocabulary, totals)
+    vocabulary = words.where(~F.col("number").isin(frequent.tolist())).select(F.col("number").alias("word"), "n")
+    return MaskedModel(frequent, train_network(counts), vocabulary, counts.reshape(-1, CLASSES).sum(0)[-SHAPES:] + 1)
 
 
-CODED = "doc_id array<long>, n_words array<long>, between array<double>, n_rare array<long>, words array<long>, picks array<int>"
+CODED = "doc_id array<long>, n_words array<long>, between array<double>, n_rare array<long>, words array<long>, shapes array<byte>, picks array<int>"
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``mean_log_likelihood``.
 
     A text without words has a sum of 0 and no mean. Rows that repeat are scored each; other columns are left out.
-    A word that the model hasn't met counts as half an occurrence.
+    A word that the model hasn't met counts as one that occurs once.
     """
     frequent, between, totals = model.frequent, model.between, model.shape_totals
 
@@ -141,24 +139,23 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, text = word_ids(batch.column("text"))
             classes = word_classes(ids, frequent)
-            rare = classes > FREQUENT
+            rare = classes >= CLASSES - SHAPES
             words, picks = np.unique(ids[rare], return_inverse=True)
             n = batch.num_rows
             lists = [batch.column("doc_id"), np.bincount(text, minlength=n), np.bincount(text, between[windows(classes, text)], n).astype(float),
-                     np.bincount(text[rare], minlength=n), words, picks.astype(np.int32)]
+                     np.bincount(text[rare], minlength=n), words, (words & (SHAPES - 1)).astype(np.int8), picks.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in lists],
-                                             names=["doc_id", "n_words", "between", "n_rare", "words", "picks"])
+                                             names=["doc_id", "n_words", "between", "n_rare", "words", "shapes", "picks"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 part = {c: batch.column(c)[k].values for c in batch.schema.names}
-                doc_id, n_words, score, n_rare, words, picks = (part[c] for c in ("doc_id", "n_words", "between", "n_rare", "words", "picks"))
-                words, n_words = words.to_numpy(), n_words.to_numpy()
-                known = np.zeros(len(words))
+                doc_id, n_words, score, n_rare, shapes, picks = (part[c] for c in ("doc_id", "n_words", "between", "n_rare", "shapes", "picks"))
+                n_words, occurs = n_words.to_numpy(), np.ones(len(shapes))
                 if part["found"] is not None:
-                    known[part["found"].field("at").to_numpy()] = part["found"].field("n").to_numpy()
-                shares = np.log((known + 0.5) / totals[words & (SHAPES - 1)])
+                    occurs[part["found"].field("at").to_numpy()] = part["found"].field("n").to_numpy()
+                shares = np.log(occurs / totals[shapes.to_numpy()])
                 text = np.repeat(np.arange(len(n_words)), n_rare.to_numpy())
                 total = score.to_numpy() + np.bincount(text, shares[picks.to_numpy()], len(n_words))
                 mean = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)
@@ -168,7 +165,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     coded = store(texts.mapInArrow(code, CODED).withColumn("slice", F.monotonically_increasing_id()), "coded")
     found = (coded.select("slice", F.posexplode("words").alias("at", "word")).join(model.vocabulary, "word")
              .groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("found")))
-    return coded.join(found, "slice", "left").drop("slice").mapInArrow(
+    return coded.join(found, "slice", "left").drop("slice", "words").mapInArrow(
         add_up, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
 
 

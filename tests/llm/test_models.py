@@ -49,16 +49,16 @@ def test_real_word_order_is_likelier_than_shuffled(spark, small_root):
 
 def test_likelihoods_by_hand(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 1)
-    docs = spark.createDataFrame([(1, "the cat the dog the"), (2, "the cow"), (3, None), (3, None), (None, " ")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "the cat the dog the"), (2, "the cow cat"), (3, None), (3, None), (None, " ")], "doc_id long, text string")
     model = language_model.train_masked_model(docs)
-    assert {r.n for r in model.vocabulary.collect()} == {1} and model.vocabulary.count() == 3
+    assert [r.n for r in model.vocabulary.collect()] == [2]
     new = docs.union(spark.createDataFrame([(4, "the cat the yak the"), (5, "the the")], docs.schema))
 
     def by_hand(text):
         ids, of = language_model.word_ids(pa.array([text], pa.string()))
         classes = language_model.word_classes(ids, model.frequent)
         known = {r.word: r.n for r in model.vocabulary.collect()}
-        shares = [0.0 if c == 1 else np.log((known.get(int(w), 0) + 0.5) / model.shape_totals[w & 31]) for w, c in zip(ids, classes)]
+        shares = [0.0 if c == 1 else np.log(known.get(int(w), 1) / model.shape_totals[w & 31]) for w, c in zip(ids, classes)]
         return model.between[language_model.windows(classes, of)].sum() + sum(shares)
 
     rows = language_model.score_documents(new, model).collect()
