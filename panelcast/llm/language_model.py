@@ -153,8 +153,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
                 part = {c: batch.column(c)[k].values for c in batch.schema.names}
                 doc_id, n_words, score, n_rare, shapes, picks = (part[c] for c in ("doc_id", "n_words", "between", "n_rare", "shapes", "picks"))
                 n_words, occurs = n_words.to_numpy(), np.ones(len(shapes))
-                if part["found"] is not None:
-                    occurs[part["found"].field("at").to_numpy()] = part["found"].field("n").to_numpy()
+                if part["at"] is not None:
+                    occurs[part["at"].to_numpy()] = part["n"].to_numpy()
                 shares = np.log(occurs / totals[shapes.to_numpy()])
                 text = np.repeat(np.arange(len(n_words)), n_rare.to_numpy())
                 total = score.to_numpy() + np.bincount(text, shares[picks.to_numpy()], len(n_words))
@@ -164,7 +164,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     coded = store(texts.mapInArrow(code, CODED).withColumn("slice", F.monotonically_increasing_id()), "coded")
     found = (coded.select("slice", F.posexplode("words").alias("at", "word")).join(model.vocabulary, "word")
-             .groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("found")))
+             .groupBy("slice").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")))  # one pass fills both, in one order
     return coded.join(found, "slice", "left").drop("slice", "words").mapInArrow(
         add_up, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
 
