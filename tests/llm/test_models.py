@@ -48,36 +48,67 @@ def test_real_word_order_is_likelier_than_shuffled(spark, small_root):
 
 
 def test_likelihoods_by_hand(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 1)
+    monkeypatch.setattr(language_model, "GROWTH", 0.4)  # one word
     docs = spark.createDataFrame([(1, "the cat the dog the"), (2, "the cow cat"), (3, None), (3, None), (None, " ")], "doc_id long, text string")
     model = language_model.train_masked_model(docs)
-    assert [r.n for r in model.vocabulary.collect()] == [2]
+    assert len(model.vocabulary.ids) == 1 and [r.n for r in model.others.collect()] == [2]
     new = docs.union(spark.createDataFrame([(4, "the cat the yak the"), (5, "the the")], docs.schema))
 
+    inputs, places, groups, words = model.network.weights
+    known = {r.word: r.n for r in model.others.collect()}
+
     def by_hand(text):
-        ids, of = language_model.word_ids(pa.array([text], pa.string()))
-        classes = language_model.word_classes(ids, model.frequent)
-        known = {r.word: r.n for r in model.vocabulary.collect()}
-        shares = [0.0 if c == 1 else np.log(known.get(int(w), 1) / model.shape_totals[w & 31]) for w, c in zip(ids, classes)]
-        return model.between[language_model.windows(classes, of)].sum() + sum(shares)
+        ids, _ = language_model.word_ids(pa.array([text], pa.string()))
+        line, total = [0, 0, 0, *model.vocabulary.number(ids), 0, 0, 0], 0.0
+        for i, word in enumerate(ids, 3):
+            around = [line[i + d] for d in (-3, -2, -1, 1, 2, 3)]
+            hidden = np.append(np.tanh(sum(p * inputs[w] for p, w in zip(places, around))), 1)
+            logits = groups @ hidden  # each group has one member here
+            total += logits[line[i] - 1] - np.log(np.exp(logits).sum())
+            total += 0.0 if line[i] == 1 else np.log(known.get(int(word), 1) / model.shape_totals[word & 31])
+        return total
 
     rows = language_model.score_documents(new, model).collect()
     assert len(rows) == 7
     texts = {r.doc_id: r.text for r in new.collect()}
     for r in rows:
-        assert np.isclose(r.log_likelihood, by_hand(texts[r.doc_id])) and r.n_words == len((texts[r.doc_id] or "").split())
+        assert np.isclose(r.log_likelihood, by_hand(texts[r.doc_id]), rtol=1e-4) and r.n_words == len((texts[r.doc_id] or "").split())
         assert (r.mean_log_likelihood is None) == (r.n_words == 0)
 
 
 def test_model_of_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train_masked_model(docs)
-    assert np.isfinite(model.between).all() and language_model.score_documents(docs, model).count() == 0
+    assert all(np.isfinite(w).all() for w in model.network.weights) and language_model.score_documents(docs, model).count() == 0
     assert language_model.score_documents(spark.createDataFrame([(1, "new words")], docs.schema), model).first().log_likelihood < 0
 
 
-def test_network_learns_the_counts_of_windows():
-    counts = np.zeros((language_model.CLASSES,) * 3, np.int64)
-    counts[1, 2, 3], counts[2, 1, 4], counts[1, 1, 3], counts[1, 1, 4] = 600, 200, 100, 300
-    p = np.exp(language_model.train_network(counts.ravel())).reshape(counts.shape)
-    assert np.allclose(p.sum(2), 1) and p[1, 2, 3] > 0.9 and p[2, 1, 4] > 0.9 and abs(p[1, 1, 4] - 0.75) < 0.1
+def test_probabilities_of_all_words_add_up_to_one():
+    vocabulary = language_model.Vocabulary.of(np.arange(100) * 32)
+    network = language_model.Network.untrained(vocabulary.first, np.arange(133, 0, -1))
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        network.predict(rng.integers(0, 133, 500), learn=True)
+    p = [np.exp(network.predict(np.array([5, 0, 9, k, 2, 120, 7])))[0] for k in range(1, 133)]
+    assert np.isclose(sum(p), 1, atol=1e-4) and max(np.diff(vocabulary.first)) > 1
+
+
+def test_network_learns_what_stands_around_a_word():
+    vocabulary = language_model.Vocabulary.of(np.arange(8) * 32)
+    network = language_model.Network.untrained(vocabulary.first, np.ones(41))
+    seen = {(1, 2): [3] * 6, (2, 1): [4] * 2, (1, 1): [3, 4, 4, 4]}
+    line = np.concatenate([[0, 0, 0, a, w, b] for (a, b), words in seen.items() for w in words] * 10 + [[0, 0, 0]])
+    for _ in range(400):
+        network.predict(line, learn=True)
+    p = lambda a, w, b: np.exp(network.predict(np.array([0, 0, a, w, b, 0, 0])))[0]
+    assert p(1, 3, 2) > 0.9 and p(2, 4, 1) > 0.9 and abs(p(1, 4, 1) - 0.75) < 0.1
+
+
+def test_words_of_one_shape_and_frequency_differ_by_context(spark):
+    pairs = [(f"{a}{b}left", f"{a}{b}best") for a in "bcdfghklmn" for b in "aeiou"]  # made up; all end in t and have six letters
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(w for p in rng.sample(pairs, 50) for w in p)) for i in range(400)], "doc_id long, text string")
+    right, wrong = (" ".join(w for k, (a, _) in enumerate(pairs) for w in (a, pairs[(k + shift) % 50][1])) for shift in (0, 7))
+    rows = spark.createDataFrame([(1, right), (2, wrong)], docs.schema)
+    score = {r.doc_id: r.mean_log_likelihood for r in language_model.score_documents(rows, language_model.train_masked_model(docs)).collect()}
+    assert score[1] > score[2] + 1
