@@ -6,11 +6,16 @@ text mostly share one, so they travel together as one short piece of text. The a
 a cover sample. Their precomputed ranks split a bucket into groups, a suffix whose anchor occurs once
 can't have a tie, and only the others are sorted. A task holds one bucket at a time, and of a bucket no
 more than its distinct strings, however many copies there are.
+
+A phrase that stands between varying values gives one anchor to any number of distinct strings. Buckets are
+therefore measured first, and the suffixes of oversized ones are dealt one by one by a hash of all their bytes.
+Spark sorts these, and a task holds one string's first place at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +28,7 @@ from panelcast.session import table_path
 
 LENGTH, ANCHOR = 100, 14
 SLICE_BYTES, BUCKET_BYTES = 4 << 20, 5 << 20
+HELD_BYTES = 16 * BUCKET_BYTES  # buckets with more text than this are oversized
 
 # A stretch of suffixes with one anchor: the row that it is from, its start, its number, its anchor's rank.
 STRETCH = np.dtype([("doc", "<i8"), ("tie", "<i4"), ("start", "<i4"), ("count", "u1"), ("rank", "<u4")])
@@ -57,8 +63,28 @@ def stretches(hashes: RangeHashes, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts[own], (ends - starts)[own], least[starts[own]]
 
 
-def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of all texts by bucket. Copies within a slice go without their text: one is enough to compare."""
+@dataclass(frozen=True)
+class Slice:
+    """Texts in order of their rows, and their stretches with the bucket of each."""
+
+    batch: pa.RecordBatch
+    data: np.ndarray
+    offsets: np.ndarray
+    hashes: RangeHashes
+    start: np.ndarray
+    count: np.ndarray
+    anchor: np.ndarray
+    bucket: np.ndarray
+
+    def copies(self) -> np.ndarray:
+        """Which stretches have the same text as another one before them."""
+        _, originals = np.unique(self.hashes.ranges(self.start, self.start + self.count + LENGTH - 1), return_index=True)
+        copy = np.ones(len(self.start), bool)
+        copy[originals] = False
+        return copy
+
+
+def sorted_slices(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Slice]:
     for batch in text_slices(batches, "text", SLICE_BYTES):
         doc, tie = batch.column("doc").to_numpy(), batch.column("tie").to_numpy()
         order = np.lexsort((tie, doc))
@@ -67,23 +93,73 @@ def deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         data, offsets = flat_texts(batch.column("text"))
         hashes = RangeHashes(data)
         start, count, anchor = stretches(hashes, offsets)
+        yield Slice(batch, data, offsets, hashes, start, count, anchor, (anchor % np.uint64(buckets)).astype(np.int64))
+
+
+def measure_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Bytes of text that each slice puts into each bucket."""
+    for part in sorted_slices(batches, buckets):
+        own = ~part.copies()
+        size = np.bincount(part.bucket[own], part.count[own] + LENGTH - 1, buckets).astype(np.int64)
+        some = np.flatnonzero(size)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(size[some])], names=["bucket", "size"])
+
+
+def deal_suffixes(batches: Iterator[pa.RecordBatch], buckets: int, oversized: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Single suffixes of oversized buckets. Only the first of equal ones in a slice has to be compared; the others are ``known`` copies."""
+    for part in sorted_slices(batches, buckets):
+        some = np.isin(part.bucket, oversized)
+        at = spread(part.start[some], part.count[some])
+        if not len(at):
+            continue
+        suffix = part.hashes.windows(LENGTH)[at]
+        _, firsts = np.unique(suffix, return_index=True)
+        known = np.ones(len(at), bool)
+        known[firsts] = False
+        goes_on = np.append(False, known[1:] & known[:-1] & (np.diff(at) == 1))
+        heads = np.flatnonzero(~goes_on)
+        count = np.diff(np.append(heads, len(at)))
+        row = np.searchsorted(part.offsets, at[heads], "right") - 1
+        doc, tie = (part.batch.column(c).to_numpy()[row] for c in ("doc", "tie"))
+        start = (at[heads] - part.offsets[row]).astype(np.int32)
+        key = np.where(known[heads], mix(doc.view(np.uint64) + start.astype(np.uint64)), suffix[heads]).view(np.int64)  # copies of one string are spread
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (known[heads], key, doc, tie, start, count.astype(np.int32))], names=["known", "suffix", "doc", "tie", "start", "count"])
+
+
+def later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Removed ranges among suffixes that come sorted by string and place."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        known, suffix, doc, tie, start, count = (batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names)
+        columns = [np.append(x[:1] if last is None else last[k], x) for k, x in enumerate((known, suffix, doc, tie, start))]
+        new = np.append(True, (np.diff(columns[1]) != 0) | (columns[0][1:] != columns[0][:-1]))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        later = np.any([x != x[first] for x in columns[2:]], axis=0)[1:]  # equal rows are one document
+        last = [x[first[-1]] for x in columns]
+        out = known | later
+        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (doc, tie, start, count + np.int32(LENGTH - 1))], names=["doc", "tie", "start", "length"])
+
+
+def deal(batches: Iterator[pa.RecordBatch], buckets: int, oversized: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of all texts by bucket, but for oversized ones. Copies within a slice go without their text: one is enough to compare."""
+    for part in sorted_slices(batches, buckets):
+        batch, data, offsets, start, count, anchor, bucket = part.batch, part.data, part.offsets, part.start, part.count, part.anchor, part.bucket
         row = np.searchsorted(offsets, start, "right") - 1
         found = np.zeros(len(start), STRETCH)
         found["doc"], found["tie"] = (batch.column(c).to_numpy()[row] for c in ("doc", "tie"))
         found["start"], found["count"], found["rank"] = start - offsets[row], count, mix(anchor) >> np.uint64(32)
-        content = hashes.ranges(start, start + count + LENGTH - 1)
-        _, originals = np.unique(content, return_index=True)
-        copy = np.ones(len(start), bool)
-        copy[originals] = False
-        bucket = (anchor % np.uint64(buckets)).astype(np.int64)
+        copy = part.copies()
         order = np.lexsort((copy, bucket))
+        order = order[~np.isin(bucket[order], oversized)]
         cut = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         rows, pack = [], pa.Codec("zstd", compression_level=6)
-        for part in np.split(order, cut[1:]) if len(order) else []:
-            own = part[~copy[part]]
+        for some in np.split(order, cut[1:]) if len(order) else []:
+            own = some[~copy[some]]
             text = data[spread(start[own], count[own] + LENGTH - 1)].tobytes()
-            columns = b"".join(np.ascontiguousarray(found[c][part] if c != "doc" else np.diff(found[c][part], prepend=0)).tobytes() for c in STRETCH.names)
-            rows.append((int(bucket[part[0]]), len(part), len(text), pack.compress(columns, asbytes=True), pack.compress(text, asbytes=True)))
+            columns = b"".join(np.ascontiguousarray(found[c][some] if c != "doc" else np.diff(found[c][some], prepend=0)).tobytes() for c in STRETCH.names)
+            rows.append((int(bucket[some[0]]), len(some), len(text), pack.compress(columns, asbytes=True), pack.compress(text, asbytes=True)))
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, DEALT.types)], schema=DEALT)
 
 
@@ -181,8 +257,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, n_bytes // BUCKET_BYTES)
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("doc", "tie", "text").mapInArrow(lambda b: deal(b, buckets), "bucket int, n int, n_text int, stretches binary, text binary")
-    return dealt.repartition(width, "bucket").sortWithinPartitions("bucket").mapInArrow(sort_buckets, REMOVED)
+    texts = docs.select("doc", "tie", "text")
+    sizes = texts.mapInArrow(lambda b: measure_buckets(b, buckets), "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    oversized = np.array([r.bucket for r in sizes.where(F.col("size") > HELD_BYTES).collect()], np.int64)
+    dealt = texts.mapInArrow(lambda b: deal(b, buckets, oversized), "bucket int, n int, n_text int, stretches binary, text binary")
+    removed = dealt.repartition(width, "bucket").sortWithinPartitions("bucket").mapInArrow(sort_buckets, REMOVED)
+    if not len(oversized):
+        return removed
+    single = texts.mapInArrow(lambda b: deal_suffixes(b, buckets, oversized), "known boolean, suffix long, doc long, tie int, start int, count int")
+    by_string = single.repartition(width, "suffix").sortWithinPartitions("known", "suffix", "doc", "tie", "start")
+    return removed.union(by_string.mapInArrow(later_suffixes, REMOVED))
 
 
 def cut_ranges(column: pa.Array, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from panelcast.llm import repeats
 
 
@@ -18,7 +20,9 @@ def plain(texts, length=repeats.LENGTH):
     return out
 
 
-def test_removed_bytes_match_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("held", [repeats.HELD_BYTES, 0])
+def test_removed_bytes_match_a_plain_search(spark, monkeypatch, held):
+    monkeypatch.setattr(repeats, "HELD_BYTES", held)  # with 0, all strings are dealt one by one
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdeé中", k=rng.randint(1, 7))) for _ in range(300)]
     prose = lambda n: " ".join(rng.choices(words, k=n))
@@ -52,3 +56,12 @@ def test_rows_keep_their_columns_and_valid_text(spark):
     rows = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     assert rows[1].text != text and set(rows[1].text) <= set(text)  # its run of one letter repeats
     assert (rows[2].text[0], rows[2].ranges, rows[2].doc) == ("x", "b", 8) and len(rows[2].text) < 10 and rows[3].text == ""
+
+
+def test_no_task_holds_all_strings_around_a_common_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HELD_BYTES", 100_000)
+    monkeypatch.setattr(repeats, "sort_buckets", lambda batches: (b.slice(0, 1 // (b.num_rows == 0)) for b in batches))  # fails on any row
+    rng = random.Random(5)
+    value = lambda: "".join(rng.choices("0123456789", k=60))
+    docs = spark.createDataFrame([(i, value() + " is the value that was read at " + value()) for i in range(3000)], "doc_id long, text string")
+    assert {r.n_removed for r in repeats.measure_repeats(docs).collect()} == {0}
