@@ -74,6 +74,36 @@ def roster_panel_from_records(recs: DataFrame) -> DataFrame:
         "teamId": coerce_numeric("teamId")})
 
 
+def transaction_panel_from_records(recs: DataFrame) -> DataFrame:
+    return last_record(recs, ["date", "playerId"], {
+        "typeCode": map_values("typeCode", P.TRANSACTION_TYPE_CODES, 0).cast("double"),
+        "toTeamId": coerce_numeric("toTeamId"),
+        "fromTeamId": coerce_numeric("fromTeamId")})
+
+
+def follower_panel_from_records(recs: DataFrame) -> DataFrame:
+    return last_record(recs, ["date", "playerId"], {"numberOfFollowers": coerce_numeric("numberOfFollowers")})
+
+
+def award_codes_from_records(recs: DataFrame) -> DataFrame:
+    from panelcast.functions.encoders import frequency_codes
+    return frequency_codes(recs.where(F.col("awardId").isNotNull()), "awardId", P.AWARD_MIN_COUNT)
+
+
+def award_panel_from_records(recs: DataFrame, codes: DataFrame) -> DataFrame:
+    coded = recs.join(F.broadcast(codes.select("awardId", F.col("code").alias("_code"))), "awardId", "left")
+    return last_record(coded, ["date", "playerId"], {
+        "awardId": F.when(F.col("awardId").isNull(), F.lit(0)).otherwise(F.col("_code")).cast("double")})
+
+
+def team_box_panel_from_records(recs: DataFrame) -> DataFrame:
+    return mean_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.TEAM_BOX_MEASURES})
+
+
+def standings_panel_from_records(recs: DataFrame) -> DataFrame:
+    return last_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.STANDINGS_MEASURES})
+
+
 def _store(spark, root, name, build, entity="playerId", **params):
     """Store a panel once per run, one folder per date, and read it back."""
     return materialize(spark, name, fingerprint(root, params), build, partition_by=["date"], cluster_by=[entity])
@@ -225,10 +255,7 @@ def transaction_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily transactions panel: coded type and the two teams per tracked player."""
     def build():
         recs = _player_records(spark, root, "transactions", ["typeCode", "toTeamId", "fromTeamId"])
-        return last_record(recs, ["date", "playerId"], {
-            "typeCode": map_values("typeCode", P.TRANSACTION_TYPE_CODES, 0).cast("double"),
-            "toTeamId": coerce_numeric("toTeamId"),
-            "fromTeamId": coerce_numeric("fromTeamId")})
+        return transaction_panel_from_records(recs)
     return _store(spark, root, "transactions", build).select(
         "date", "playerId", "typeCode", "toTeamId", "fromTeamId")
 
@@ -237,7 +264,7 @@ def follower_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily follower-count panel per tracked player."""
     def build():
         recs = _player_records(spark, root, "playerTwitterFollowers", ["numberOfFollowers"])
-        return last_record(recs, ["date", "playerId"], {"numberOfFollowers": coerce_numeric("numberOfFollowers")})
+        return follower_panel_from_records(recs)
     return _store(spark, root, "followers", build).select("date", "playerId", "numberOfFollowers")
 
 
@@ -248,35 +275,32 @@ def award_code_table(spark: SparkSession, root: str) -> DataFrame:
     byte order); rarer ids share K+1. The table has one row per distinct id, so the rank
     window runs over a small table.
     """
-    from panelcast.functions.encoders import frequency_codes
-    recs = feed_records(spark, root, "awards", ["awardId"]).where(F.col("awardId").isNotNull())
-    return frequency_codes(recs, "awardId", P.AWARD_MIN_COUNT)
+    return award_codes_from_records(feed_records(spark, root, "awards", ["awardId"]))
 
 
 def award_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily award panel per tracked player with award ids replaced by their frequency code."""
     def build():
-        codes = award_code_table(spark, root).select("awardId", F.col("code").alias("_code"))
-        recs = _player_records(spark, root, "awards", ["awardId"])
-        coded = recs.join(F.broadcast(codes), "awardId", "left")
-        return last_record(coded, ["date", "playerId"], {
-            "awardId": F.when(F.col("awardId").isNull(), F.lit(0)).otherwise(F.col("_code")).cast("double")})
+        return award_panel_from_records(_player_records(spark, root, "awards", ["awardId"]), award_code_table(spark, root))
     return _store(spark, root, "awards", build).select("date", "playerId", "awardId")
 
 
 # ---------------------------------------------------------------- team panels
 
-def _team_records(spark, root, feed, fields):
-    recs = feed_records(spark, root, feed, ["teamId"] + fields)
+def known_team_records(recs: DataFrame, teams: DataFrame) -> DataFrame:
     recs = recs.withColumn("teamId", parse_whole_id("teamId")).where(F.col("teamId").isNotNull())
-    return recs.join(team_universe(spark, root), "teamId", "left_semi")
+    return recs.join(teams, "teamId", "left_semi")
+
+
+def _team_records(spark, root, feed, fields):
+    return known_team_records(feed_records(spark, root, feed, ["teamId"] + fields), team_universe(spark, root))
 
 
 def team_box_mean_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily team box-score panel, a team's games on one day averaged."""
     def build():
         recs = _team_records(spark, root, "teamBoxScores", P.TEAM_BOX_MEASURES)
-        return mean_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.TEAM_BOX_MEASURES})
+        return team_box_panel_from_records(recs)
     return _store(spark, root, "team_box", build, entity="teamId").select("date", "teamId", *P.TEAM_BOX_MEASURES)
 
 
@@ -284,7 +308,7 @@ def standings_panel(spark: SparkSession, root: str) -> DataFrame:
     """Daily standings panel per team; the whole last record of the day wins."""
     def build():
         recs = _team_records(spark, root, "standings", P.STANDINGS_MEASURES)
-        return last_record(recs, ["date", "teamId"], {m: coerce_numeric(m) for m in P.STANDINGS_MEASURES})
+        return standings_panel_from_records(recs)
     return _store(spark, root, "standings", build, entity="teamId").select("date", "teamId", *P.STANDINGS_MEASURES)
 
 
