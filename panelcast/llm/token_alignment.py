@@ -19,25 +19,28 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
+from tokenizers import Tokenizer
 
-from panelcast.llm.encoding import PieceEncoder, tokenizer_json
+from panelcast.llm.encoding import tokenizer_json
 from panelcast.llm.perfect_hash import PerfectHash
 from panelcast.llm.storage import store
 from panelcast.llm.textbytes import flat_texts, slices, spread, text_slices, worker_state
 from panelcast.session import table_path
 
 SLICE_BYTES = 2 << 20  # text that a task aligns at once
-KEPT_BYTES = 100 << 20  # aligned words that a Python worker remembers
+RUN_BYTES = 20_000  # text of the words that are encoded together
+KEPT_BYTES = 160 << 20  # aligned words that a Python worker remembers
 SHARD_PAIRS, BLOCK_PAIRS = 100_000, 4_000_000  # distinct pairs about: in one hash, in the table sent to tasks at once
 HELD_PAIRS = 4_000_000  # pairs that a task of the first pass adds up before it passes them on
 SPACE, BREAK = 0x20, 0x0A
@@ -52,15 +55,18 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def after_letter(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each offset is surely no white space, in any script."""
+    one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
+    high = ((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0))
+    return (at > 0) & np.where(one < 0x80, (one > SPACE) & (one < 0x7F), high)
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which both tokenizers start a new token, text starts included: white space after a character
-    that is surely none."""
+    """Offsets at which both tokenizers start a new token, text starts included: white space after a letter or mark."""
     cut = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero((data == SPACE) | (data == BREAK))
-    at = at[at > 0]
-    one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
-    letter = (one >= 0x80) & (((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0)))
-    cut[at[((one > SPACE) & (one < 0x7F)) | letter]] = True
+    cut[at[after_letter(data, at)]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -112,11 +118,14 @@ class Aligner:
     """
 
     def __init__(self, byte_bpe: str, piece_bpe: bytes):
-        self.first = PieceEncoder(byte_bpe, keep=0)
+        self.first = Tokenizer.from_str(byte_bpe)
+        self.first.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.first.no_truncation()
+        self.first.no_padding()
         model = sentencepiece_model_pb2.ModelProto.FromString(piece_bpe)
         model.normalizer_spec.add_dummy_prefix = False  # words come with their own space
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-        symbols, entries = byte_symbols(), self.first.tokenizer.get_vocab()
+        symbols, entries = byte_symbols(), self.first.get_vocab()
         tokens = [b""] * (max(entries.values()) + 1)
         for text, i in entries.items():
             tokens[i] = bytes(symbols[c] for c in text if c in symbols)
@@ -125,7 +134,9 @@ class Aligner:
         self.b = Vocabulary([bytes([int(p.piece[3:-1], 16)]) if p.type == kind.BYTE else
                              b"" if p.type in (kind.UNKNOWN, kind.CONTROL) else p.piece.replace("▁", " ").encode()
                              for p in model.pieces])
-        self.width = len(model.pieces)
+        self.width, self.first_names = len(model.pieces), 2 * len(tokens)
+        self.names = pa.array([f"{i}{m}".encode() for size, marks in ((len(tokens), ",|"), (self.width, ",;"))
+                               for i in range(size) for m in marks], pa.binary())
         self.pairs = len(tokens) * self.width
         self.forget()
 
@@ -136,16 +147,28 @@ class Aligner:
         self.sound = np.zeros(0, bool)
         self.table, self.worth = None, np.zeros((0, 2), np.int64)
 
+    def _encode(self, data: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary, ids_of: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in ``data``, and the word that each belongs to.
+
+        A call costs more than a short word, so many words share one where they stand as in a text: each starts
+        with white space, and the one before it ends without. The bytes of the ids tell where words end.
+        """
+        ids, owner, low, start, text = [], [], 0, 0, data.tobytes()
+        stops = np.append(np.flatnonzero(~after_letter(data, ends)), len(ends) - 1)
+        while low < len(ends):
+            high = max(low, int(np.searchsorted(ends, start + RUN_BYTES)) - 1)
+            high = min(high, int(stops[np.searchsorted(stops, low)])) + 1
+            found = np.array(ids_of(text[start:ends[high - 1]].decode()), np.int64)
+            at = start + np.cumsum(vocabulary.length[found])
+            ids.append(found)
+            owner.append(low + np.minimum(np.searchsorted(ends[low:high], at), high - low - 1))
+            low, start = high, int(ends[high - 1])
+        return np.concatenate(ids), np.concatenate(owner)
+
     def _learn(self, words: list[bytes]) -> None:
         data, offsets = flat_texts(pa.array(words, pa.binary()).cast(pa.string()))
-        ids, at = self.first.encode(pa.array(words, pa.binary()).cast(pa.string()), 0)
-        own = np.ones(len(ids), bool)
-        own[at[1:] - 1] = False  # the end mark of each word
-        a, of_a = ids[own].astype(np.int64), np.repeat(np.arange(len(words)), np.diff(at) - 1)
-        coded = self.second.encode([w.decode() for w in words], num_threads=1)
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        b = np.fromiter((i for x in coded for i in x), np.int64, int(lengths.sum()))
-        of_b = np.repeat(np.arange(len(words)), lengths)
+        a, of_a = self._encode(data, offsets[1:], self.a, lambda text: self.first.encode(text, add_special_tokens=False).ids)
+        b, of_b = self._encode(data, offsets[1:], self.b, self.second.encode)
         sound = self.a.gives_back(a, of_a, data, offsets) & self.b.gives_back(b, of_b, data, offsets)
         a, of_a, b, of_b = a[sound[of_a]], of_a[sound[of_a]], b[sound[of_b]], of_b[sound[of_b]]
 
@@ -164,12 +187,11 @@ class Aligner:
         self.sound = np.concatenate([self.sound, sound])
 
         # Text of the groups: ids of a group's first kind, then of its second, each with the mark that follows it.
-        mark_a = np.where(np.append(group_a[1:], -1) == group_a, ",", "|")
-        mark_b = np.where(np.append(group_b[1:], -1) == group_b, ",", ";")
         order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-        parts = np.array([f"{i}{m}" for i, m in zip(a.tolist(), mark_a)] + [f"{i}{m}" for i, m in zip(b.tolist(), mark_b)], object)[order]
-        stops = np.cumsum(np.bincount(np.concatenate([of_a, of_b]), minlength=n))
-        texts = ["".join(parts[s:e]).encode() for s, e in zip([0, *stops[:-1].tolist()], stops.tolist())]
+        last_a, last_b = np.append(group_a[1:], -1) != group_a, np.append(group_b[1:], -1) != group_b
+        parts = self.names.take(pa.array(np.concatenate([a * 2 + last_a, self.first_names + b * 2 + last_b])[order]))
+        stops = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate([of_a, of_b]), minlength=n))])
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(stops, pa.int32()), parts), b"").to_pylist()
         self.groups.extend(texts)
         for w in words:
             self.known[w] = len(self.known)
