@@ -40,9 +40,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
                 fmt: str = "parquet", mode: str = "overwrite", cluster_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``.
 
-    With ``partition_by`` (one folder per value) and the session's
-    ``partitionOverwriteMode=dynamic``, an overwrite replaces only the partitions present in
-    ``df``; the others stay as they are. Rows are rebalanced on the folder columns before the
+    With ``partition_by`` (one folder per value), an overwrite replaces only the partitions
+    present in ``df``; the others stay as they are. Rows are rebalanced on the folder columns before the
     write into the session's shuffle width: rows are hashed by folder value, so one task
     writes whole dates, and adaptive execution splits an oversized partition (a busy date)
     into advisory-size pieces written by several tasks. Within a file rows are sorted by
@@ -55,7 +54,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
             df = df.sortWithinPartitions(*partition_by, *cluster_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
