@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Queries run in here see ``key`` set to ``value``; None leaves it as it is."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 fmt: str = "parquet", mode: str = "overwrite", cluster_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``.
@@ -44,8 +56,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     present in ``df``; the others stay as they are. Rows are rebalanced on the folder columns before the
     write into the session's shuffle width: rows are hashed by folder value, so one task
     writes whole dates, and adaptive execution splits an oversized partition (a busy date)
-    into advisory-size pieces written by several tasks. Within a file rows are sorted by
-    ``cluster_by`` after the folder columns.
+    into advisory-size pieces written by several tasks. Small partitions aren't merged: making a
+    folder's file costs more than its rows, so many tasks share the folders. Within a file rows
+    are sorted by ``cluster_by`` after the folder columns.
     """
     if partition_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -55,7 +68,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    with session_setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false" if partition_by else None):
+        writer.save(path)
 
 
 _MATERIALIZED: dict[tuple[int, str], DataFrame] = {}
