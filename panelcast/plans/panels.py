@@ -16,7 +16,7 @@ from panelcast.operators.panels import (densify, first_known, first_last_nonnull
                                         restrict_to_universe, to_long, tracked_universe)
 from panelcast.plans import preset as P
 from panelcast.sources.envelope import (current_envelope, explode_feed, numbers_as_text, screen_cells,
-                                        winning_deliveries)
+                                        winning_deliveries, without_quotes)
 from panelcast.sources.tables import fingerprint, materialize, read_table
 from panelcast.session import run_root
 
@@ -135,14 +135,14 @@ def rejects_path(spark: SparkSession, root: str) -> str:
 def explode_roster_records(spark: SparkSession, root: str) -> DataFrame:
     """Roster records of current deliveries, fields kept as their JSON text."""
     return feed_records(spark, root, "rosters", ["playerId", "teamId", "statusCode"], as_written=True).select(
-        "delivery_id", "pos", "date", "shard", "playerId", "teamId", "statusCode")
+        "delivery_id", "pos", "date", "shard", *[without_quotes(F.col(c)).alias(c) for c in ("playerId", "teamId", "statusCode")])
 
 
 def coerce_label_values(spark: SparkSession, root: str) -> DataFrame:
     """Each raw target1 of the label feed next to the number it reads as."""
     recs = feed_records(spark, root, P.LABEL_FEED, ["target1"], as_map=True, as_written=True)
     raw = F.when(F.map_contains_key("rec", "target1"),
-                 F.coalesce(F.col("rec")["target1"], F.lit("null")))
+                 F.coalesce(without_quotes(F.col("rec")["target1"]), F.lit("null")))
     value = coerce_numeric(F.col("rec")["target1"])
     return recs.select("delivery_id", "pos", raw.alias("raw"), value.alias("value"))
 

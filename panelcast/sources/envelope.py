@@ -67,14 +67,27 @@ def numbers_as_text(cell: Column) -> Column:
     return F.regexp_replace(cell, r'("(?:[^"\\]|\\.)*"\s*:\s*)(-?\d[\d.eE+-]*)(?=\s*[,}])', '$1"$2"')
 
 
-def _as_texts(cell: Column) -> Column:
-    return F.from_json(cell, T.ArrayType(T.StringType()))
+def quoted_booleans_apart(cell: Column) -> Column:
+    """Give the strings "true" and "false" a second pair of quotes, so that they can be told from the booleans."""
+    marked = F.regexp_replace(cell, r'("(?:[^"\\]|\\.)*"\s*:\s*)"(true|false)"(?=\s*[,}])', r'$1"\\"$2\\""')
+    return F.when(cell.contains('"true"') | cell.contains('"false"'), marked).otherwise(cell)
 
 
-def _strict_array(cell: Column) -> Column:
-    # Spark's JSON reader accepts a lone object as a one-element array and ignores trailing
-    # text; a feed cell must be a complete array.
-    return bare(cell).startswith("[") & bare(cell).endswith("]")
+def without_quotes(text: Column) -> Column:
+    """The plain text of a field, also where ``quoted_booleans_apart`` marked it."""
+    return F.when(text.isin('"true"', '"false"'), F.trim(text, F.lit('"'))).otherwise(text)
+
+
+def parse_array(cell: Column, element: T.DataType) -> Column:
+    """The elements of a cell, or NULL unless the whole cell is one JSON array.
+
+    Spark's JSON reader stops at the end of the first value and ignores what follows. So the cell is parsed inside an
+    object with a field behind it: that field is only read, and the cell is only one value, if nothing follows.
+    """
+    framed = F.concat(F.lit('{"cell":['), cell, F.lit('],"end":1}'))
+    shape = T.StructType([T.StructField("cell", T.ArrayType(T.ArrayType(element))), T.StructField("end", T.IntegerType())])
+    whole = lambda p: F.when((p["end"] == 1) & (F.size(p["cell"]) == 1), p["cell"][0])
+    return F.when(bare(cell).startswith("[") & bare(cell).endswith("]"), F.transform(F.array(F.from_json(framed, shape)), whole)[0])
 
 
 def cell_status(cell: Column) -> tuple[Column, Column]:
@@ -84,8 +97,8 @@ def cell_status(cell: Column) -> tuple[Column, Column]:
     anything else that is not a complete JSON array of objects.
     """
     trimmed = bare(cell)
-    texts = _as_texts(cell)
-    is_array = _strict_array(cell) & texts.isNotNull()
+    texts = parse_array(cell, T.StringType())
+    is_array = texts.isNotNull()
     objects_only = F.forall(texts, lambda e: e.isNotNull() & bare(e).startswith("{"))
     status = (F.when(cell.isNull() | (trimmed == "") | trimmed.isin(*EMPTY_MARKERS), F.lit("empty"))
               .when(is_array & (F.size(texts) == 0), F.lit("empty"))
@@ -110,32 +123,32 @@ def screen_cells(envelope: DataFrame, feeds: Sequence[str]) -> DataFrame:
 def record_array(cell: Column, fields: Sequence[str], as_map: bool = False) -> Column:
     """Parse a feed cell into an array of records with every field as STRING.
 
-    Strings lose their quotes and JSON null is NULL. Numbers keep their value; to keep their spelling too
+    Strings lose their quotes, but for "true" and "false" (see ``without_quotes``), and JSON null is NULL. Numbers keep their value; to keep their spelling too
     (``10000003.0``), pass the cell through ``numbers_as_text``. A cell that is not a complete JSON array yields NULL. Elements that are
     not objects become NULL but keep their position. With ``as_map`` each record is a
     ``map<string,string>`` so that an absent field can be told from a JSON null.
     """
     rec_type = (T.MapType(T.StringType(), T.StringType()) if as_map else
                 T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    whole = F.from_json(cell, T.ArrayType(rec_type))
+    cell = quoted_booleans_apart(cell)
     per_element = F.transform(
-        _as_texts(cell), lambda e: F.when(bare(e).startswith("{"), F.from_json(e, rec_type)))
+        parse_array(cell, T.StringType()), lambda e: F.when(bare(e).startswith("{"), F.from_json(e, rec_type)))
     # The whole-array parse is the fast path; arrays holding non-objects fall back to a
     # per-element parse, evaluated only when the fast path gives NULL.
-    return F.when(_strict_array(cell), F.coalesce(whole, per_element))
+    return F.coalesce(parse_array(cell, rec_type), per_element)
 
 
 def explode_feed(deliveries: DataFrame, feed: str, fields: Sequence[str], as_map: bool = False) -> DataFrame:
     """One row per record of ``feed``: delivery keys, DATE, 0-based ``pos`` and the fields.
 
     Row order within a day is (shard, pos); downstream reducers that depend on order use
-    these two columns explicitly, never the physical row order.
+    these two columns explicitly, never the physical row order. Elements that are not objects have
+    no row; with ``as_map`` they have one whose ``rec`` is NULL.
     """
     recs = deliveries.select(
         "delivery_id", yyyymmdd_to_date("date").alias("date"), "shard",
         F.posexplode(record_array(F.col(feed), fields, as_map)).alias("pos", "rec"))
-    recs = recs.where(F.col("rec").isNotNull())
     if as_map:
         return recs.select("delivery_id", "date", "shard", F.col("pos").cast("int").alias("pos"), "rec")
-    return recs.select("delivery_id", "date", "shard", F.col("pos").cast("int").alias("pos"),
+    return recs.where(F.col("rec").isNotNull()).select("delivery_id", "date", "shard", F.col("pos").cast("int").alias("pos"),
                        *[F.col(f"rec.{f}").alias(f) for f in fields])

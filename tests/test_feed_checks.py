@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from panelcast.operators.panels import first_known, reduce_records
-from panelcast.sources.envelope import cell_status, numbers_as_text, record_array
+from panelcast.functions.coerce import coerce_numeric
+from panelcast.sources.envelope import cell_status, numbers_as_text, record_array, without_quotes
 
 
 def test_numbers_keep_their_spelling(spark):
@@ -29,3 +30,21 @@ def test_first_known_attribute_gives_one_row_a_key(spark):
     rows = spark.createDataFrame([(1, 2, 0, 0, 5.0), (1, 1, 1, 0, 6.0), (1, 1, 0, 3, 7.0), (1, 1, 0, 1, None), (1, 1, 0, 3, 7.0), (2, 1, 0, 0, None)],
                                  "k int, date int, shard int, pos int, team double")
     assert [tuple(r) for r in first_known(rows, "k", "team").collect()] == [(1, 7.0)]
+
+
+def test_a_cell_is_one_whole_array(spark):
+    cells = ['[{"a":1}] x]', '[{"a":1}],[{"a":2}]', '[{"a":1}],"x":[2]', '[{"a":1}]] [[2]', '[{"a":1}]]}{[2]', '{"a":1}', '[{"a":1},5]', '[{"a":1},null]', '[{"a":[{"b":"]"}]}]']
+    status, n = cell_status(F.col("c"))
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(status.alias("s"), n.alias("n"), record_array(F.col("c"), ["a"]).alias("r")).collect()
+    assert [r.s for r in rows] == ["malformed"] * 8 + ["ok"]
+    assert [r.r is None for r in rows] == [True] * 6 + [False] * 3
+    assert [tuple(x) if x else x for x in rows[6].r] == [("1",), None]
+
+
+def test_the_string_true_is_no_number(spark):
+    cell = '[{"a": true, "b": "true"}, {"a":"false","b":false}, {"a": "not \\"x\\": \\"true\\",", "b": " true"}]'
+    row = spark.createDataFrame([(cell,)], "c string").select(record_array(F.col("c"), ["a", "b"]).alias("r")).first()
+    assert [tuple(x) for x in row.r] == [("true", '"true"'), ('"false"', "false"), ('not "x": "true",', " true")]
+    values = spark.createDataFrame(row.r, "a string, b string")
+    assert [tuple(x) for x in values.select(coerce_numeric("a"), coerce_numeric("b")).collect()] == [(1.0, None), (None, 0.0), (None, None)]
+    assert values.select(without_quotes(F.col("b"))).first()[0] == "true"
