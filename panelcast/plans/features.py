@@ -19,7 +19,7 @@ from panelcast.operators.pointintime import (Feature, anchor_positions, own_hist
                                              point_in_time, population_total)
 from panelcast.plans import panels as PP
 from panelcast.plans import preset as P
-from panelcast.sources.tables import fingerprint, materialize, read_table
+from panelcast.sources.tables import fingerprint, input_state, materialize, read_table
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -37,7 +37,7 @@ def event_panel(spark: SparkSession, root: str) -> DataFrame:
     """Play-by-play turned into one row per tracked player and date (stored by date)."""
     def build():
         return build_event_panel(read_table(spark, root, "game_events"), PP.universe(spark, root))
-    return materialize(spark, "events", fingerprint(root, "events"), build, partition_by=["date"],
+    return materialize(spark, "events", fingerprint(input_state(spark, root), "events"), build, partition_by=["date"],
                        cluster_by=["playerId"]).select(
         "date", "playerId", *P.EVENT_MEASURES)
 

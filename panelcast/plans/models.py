@@ -28,7 +28,8 @@ from panelcast.plans import panels as PP
 from panelcast.plans import preset as P
 from panelcast.plans.feature_specs import feature_matrix
 from panelcast.session import run_root
-from panelcast.sources.tables import fingerprint, materialize, read_table
+from panelcast.sources.tables import fingerprint, input_state, materialize, read_table
+from panelcast.sources.versions import VersionLog
 
 KEY = ["date", "playerId"]
 
@@ -132,15 +133,17 @@ def train_serve_features(spark: SparkSession, root: str, fs: str = "f1", cutoff:
 
 
 def stored_features(spark: SparkSession, root: str, version: str, fs: str = "f1", label_skip: int = 10,
-                    cutoff: str | None = None) -> DataFrame:
-    """The preset feature table stored under ``version`` and reused while the run lasts."""
-    key = fingerprint(root, version, fs, label_skip, cutoff)
-    return materialize(spark, "features", key,
-                       lambda: preset_features(spark, root, fs, label_skip, cutoff), sort_by=["date"])
+                    cutoff: str | None = None, path: str | None = None) -> DataFrame:
+    """The preset feature table stored under ``version``, which later sessions reuse while the input stays as it is.
+
+    ``path`` is the folder of stored versions (see ``VersionLog``).
+    """
+    build = lambda: preset_features(spark, root, fs, label_skip, cutoff).sortWithinPartitions("date")
+    return VersionLog(spark, path).table("features", input_state(spark, root), version, fs, label_skip, cutoff, build=build)
 
 
 def materialize_features(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
-    """Store the training feature table under a version; later calls read it back."""
+    """Store the training feature table under a version; later calls and later sessions read it back."""
     return stored_features(spark, root, version)
 
 
@@ -200,7 +203,7 @@ def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: i
                                  fs, label_skip)
         lab = PP.engagement_label_panel(spark, root).select(*KEY, *P.TARGETS)
         return feats.join(lab, KEY, "left")
-    return materialize(spark, "model_features", fingerprint(root, fs, label_skip, cutoff), build,
+    return materialize(spark, "model_features", fingerprint(input_state(spark, root), fs, label_skip, cutoff), build,
                        sort_by=["date"])
 
 

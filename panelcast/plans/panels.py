@@ -17,7 +17,7 @@ from panelcast.operators.panels import (densify, first_known, first_last_nonnull
 from panelcast.plans import preset as P
 from panelcast.sources.envelope import (current_envelope, explode_feed, numbers_as_text, screen_cells,
                                         winning_deliveries, without_quotes)
-from panelcast.sources.tables import fingerprint, materialize, read_table
+from panelcast.sources.tables import fingerprint, input_state, materialize, read_table
 from panelcast.session import run_root
 
 
@@ -106,7 +106,7 @@ def standings_panel_from_records(recs: DataFrame) -> DataFrame:
 
 def _store(spark, root, name, build, entity="playerId", **params):
     """Store a panel once per run, one folder per date, and read it back."""
-    return materialize(spark, name, fingerprint(root, params), build, partition_by=["date"], cluster_by=[entity])
+    return materialize(spark, name, fingerprint(input_state(spark, root), params), build, partition_by=["date"], cluster_by=[entity])
 
 
 # ---------------------------------------------------------------- delivery bookkeeping
@@ -205,7 +205,7 @@ def box_score_records(spark: SparkSession, root: str) -> DataFrame:
         recs = _player_records(spark, root, "playerBoxScores", P.BOX_MEASURES)
         vals = box_values()
         return recs.select("date", "playerId", "shard", "pos", *[vals[m].alias(m) for m in P.BOX_MEASURES])
-    return materialize(spark, "box_records", fingerprint(root, "box_records"), build, sort_by=["date"])
+    return materialize(spark, "box_records", fingerprint(input_state(spark, root), "box_records"), build, sort_by=["date"])
 
 
 def box_score_panel(spark: SparkSession, root: str, reducer: str = "mean") -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import run_root, table_path
 
@@ -81,6 +82,14 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(blob).hexdigest()[:12]
 
 
+def input_state(spark: SparkSession, root: str) -> list:
+    """What tells the panels' input files under ``root`` from other ones: paths, sizes and times of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).where(
+        F.col("path").rlike(r"/(envelope|game_events|players|teams|seasons)\.\w+(/[^/]*)*$"))
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return [root, *map(str, files.agg(F.count("path"), state).first())]
+
+
 def materialize(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame],
                 sort_by: Sequence[str] | None = None, partition_by: Sequence[str] | None = None,
                 cluster_by: Sequence[str] = ()) -> DataFrame:
