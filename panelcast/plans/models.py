@@ -27,7 +27,6 @@ from panelcast.plans import features as FT
 from panelcast.plans import panels as PP
 from panelcast.plans import preset as P
 from panelcast.plans.feature_specs import feature_matrix
-from panelcast.session import run_root
 from panelcast.sources.tables import fingerprint, input_state, materialize, read_table
 from panelcast.sources.versions import VersionLog
 
@@ -64,12 +63,17 @@ def prepare_panels(spark: SparkSession, root: str, with_labels: bool = True) ->
 
 # ---------------------------------------------------------------- the wide preset feature set
 
-def _preset_blocks(spark, root, fs: str, label_skip: int, label_panel: DataFrame | None,
-                   spine_df: DataFrame) -> list[DataFrame]:
+def stored_panels(spark: SparkSession, root: str, cutoff: str | None = None) -> dict[str, DataFrame]:
+    """The stored panels that the preset's features read (labels frozen at ``cutoff`` if given)."""
+    return {"labels": PP.engagement_label_panel(spark, root, cutoff=cutoff), "box": PP.box_score_panel(spark, root, "mean"),
+            "awards": PP.award_panel(spark, root), "transactions": PP.transaction_panel(spark, root),
+            "rosters": PP.roster_status_panel(spark, root), "followers": PP.follower_panel(spark, root), "events": FT.event_panel(spark, root)}
+
+
+def _preset_blocks(spark, root, fs: str, label_skip: int, panels: dict[str, DataFrame], spine_df: DataFrame) -> list[DataFrame]:
     w = P.FEATURE_SETS[fs]
     u = PP.universe(spark, root).select("playerId")
-    labels = label_panel if label_panel is not None else PP.engagement_label_panel(spark, root)
-    box = PP.box_score_panel(spark, root, "mean")
+    box = panels["box"]
     g5 = P.BOX_GROUP5
 
     def pit(panel, feats, skip=0):
@@ -83,32 +87,32 @@ def _preset_blocks(spark, root, fs: str, label_skip: int, label_panel: DataFrame
                  + [Feature(c, "lag", n, -1.0) for c in ("home", "battingOrder") for n in range(3, 15)]
                  + [Feature("home", "count", n, 0) for n in w["group5"]])
     status = [
-        pit(PP.award_panel(spark, root), [Feature("awardId", "lag", 1, -1.0), Feature("awardId", "count", 365, 0)]),
-        pit(PP.transaction_panel(spark, root), [Feature(c, "lag", 1, -1.0) for c in ("typeCode", "toTeamId", "fromTeamId")]),
-        pit(PP.roster_status_panel(spark, root), [Feature("statusCode", "lag", 1, -1.0)]
+        pit(panels["awards"], [Feature("awardId", "lag", 1, -1.0), Feature("awardId", "count", 365, 0)]),
+        pit(panels["transactions"], [Feature(c, "lag", 1, -1.0) for c in ("typeCode", "toTeamId", "fromTeamId")]),
+        pit(panels["rosters"], [Feature("statusCode", "lag", 1, -1.0)]
             + [Feature("statusCode", "count", n, 0) for n in w["score"]]),
-        pit(PP.follower_panel(spark, root).withColumn("followers_log1p", F.log1p("numberOfFollowers")),
+        pit(panels["followers"].withColumn("followers_log1p", F.log1p("numberOfFollowers")),
             [Feature("followers_log1p", "lag", 1, 0.0)]),
     ]
     population = population_total(box, spine_df.select("date").distinct(), P.BOX_GROUP2 + P.BOX_MEAN_MEASURES[24:],
                                   n=1, fill=-1.0)
-    events = pit(FT.event_panel(spark, root), [Feature(m, "lag", n, 0.0) for m in P.EVENT_MEASURES for n in (1, 2)])
+    events = pit(panels["events"], [Feature(m, "lag", n, 0.0) for m in P.EVENT_MEASURES for n in (1, 2)])
     events = with_season_flag(events, FT.calendar(spark, root))
-    return [pit(labels, label_feats, label_skip), *status, pit(box, box_feats), events,
+    return [pit(panels["labels"], label_feats, label_skip), *status, pit(box, box_feats), events,
             spine_df.select(*KEY).join(population, "date", "left")]
 
 
 def preset_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
-                    cutoff: str | None = None, spine_df: DataFrame | None = None) -> DataFrame:
+                    cutoff: str | None = None, spine_df: DataFrame | None = None,
+                    panels: dict[str, DataFrame] | None = None) -> DataFrame:
     """The wide point-in-time feature table of the preset (639 feature columns).
 
     ``label_skip`` delays the label block (training mode); ``cutoff`` freezes labels at a date
     (serving mode). One pass per panel computes that panel's whole block; the blocks are
-    joined on the spine key.
+    joined on the spine key. ``panels`` replaces the stored panels (see ``stored_panels``).
     """
     s = spine_df if spine_df is not None else FT.spine(spark, root)
-    labels = PP.engagement_label_panel(spark, root, cutoff=cutoff) if cutoff else None
-    blocks = _preset_blocks(spark, root, fs, label_skip, labels, s)
+    blocks = _preset_blocks(spark, root, fs, label_skip, panels or stored_panels(spark, root, cutoff), s)
     out = reduce(lambda a, b: a.join(b, KEY, "left"), blocks[1:], blocks[0])
     return out
 
@@ -147,62 +151,15 @@ def materialize_features(spark: SparkSession, root: str, version: str = "v1") ->
     return stored_features(spark, root, version)
 
 
-# ---------------------------------------------------------------- model features (compact)
-
-COMPACT_BOX_COLUMNS = ["hits", "homeRuns", "rbi", "atBats", "strikeOuts", "runsPitching", "strikeOutsPitching",
-                       "inningsPitched", "pitchesThrown", "home", "battingOrder", "positionType"]
-
-
-def compact_features(spark: SparkSession, root: str, spine_df: DataFrame, panels: dict[str, DataFrame],
-                     fs: str = "f1", label_skip: int = 10) -> DataFrame:
-    """Compact feature table for the tree models from the given panels.
-
-    ``panels`` holds ``labels``, ``box`` (mean reducer, wide), ``rosters``, ``followers`` and
-    ``events``. Label means, medians, extremes and lags; box-score lags and sums; roster
-    status; log followers; event lags; and the season phase of the spine date.
-    """
-    w = P.FEATURE_SETS[fs]
-    u = PP.universe(spark, root).select("playerId")
-    label_feats = ([Feature(t, "mean", n, 0.0) for t in P.TARGETS for n in w["target"]]
-                   + [Feature(t, "median", 7, 0.0) for t in P.TARGETS]
-                   + [Feature(t, "max", 7, 0.0) for t in P.TARGETS]
-                   + [Feature(t, "lag", 1, -1.0) for t in P.TARGETS])
-    box_feats = ([Feature(m, "lag", 1, -1.0) for m in COMPACT_BOX_COLUMNS]
-                 + [Feature(m, "sum", n, 0.0) for m in ("hits", "homeRuns", "rbi", "strikeOutsPitching")
-                    for n in w["score"]]
-                 + [Feature("home", "count", n, 0) for n in w["group5"]])
-    followers = panels["followers"].withColumn("followers_log1p", F.log1p("numberOfFollowers"))
-    blocks = [
-        point_in_time(panels["labels"], spine_df, "playerId", label_feats, skip=label_skip, universe=u),
-        point_in_time(panels["box"], spine_df, "playerId", box_feats, universe=u),
-        point_in_time(panels["rosters"], spine_df, "playerId",
-                      [Feature("statusCode", "lag", 1, -1.0), Feature("statusCode", "count", 30, 0)], universe=u),
-        point_in_time(followers, spine_df, "playerId", [Feature("followers_log1p", "lag", 1, 0.0)], universe=u),
-        point_in_time(panels["events"], spine_df, "playerId",
-                      [Feature(m, "lag", 1, 0.0) for m in P.EVENT_MEASURES], universe=u),
-    ]
-    out = reduce(lambda a, b: a.join(b, KEY, "left"), blocks[1:], blocks[0])
-    out = with_season_flag(out, FT.calendar(spark, root))
-    return out.select(*KEY, *[F.col(c).cast("double").alias(c) for c in out.columns if c not in KEY])
-
-
-def stored_panels(spark: SparkSession, root: str, cutoff: str | None = None) -> dict[str, DataFrame]:
-    """The stored panels the compact features read (labels frozen at ``cutoff`` if given)."""
-    return {"labels": PP.engagement_label_panel(spark, root, cutoff=cutoff),
-            "box": PP.box_score_panel(spark, root, "mean"),
-            "rosters": PP.roster_status_panel(spark, root),
-            "followers": PP.follower_panel(spark, root),
-            "events": FT.event_panel(spark, root)}
-
+# ---------------------------------------------------------------- model features
 
 def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
                    cutoff: str | None = None) -> DataFrame:
-    """Compact features of every spine row plus its labels, stored per run by parameters."""
+    """The preset features of every spine row plus its labels, stored for each state of the input."""
     def build():
-        feats = compact_features(spark, root, FT.spine(spark, root), stored_panels(spark, root, cutoff),
-                                 fs, label_skip)
+        feats = preset_features(spark, root, fs, label_skip, cutoff)
         lab = PP.engagement_label_panel(spark, root).select(*KEY, *P.TARGETS)
-        return feats.join(lab, KEY, "left")
+        return feats.select(*KEY, *[F.col(c).cast("double").alias(c) for c in feature_columns(feats)]).join(lab, KEY, "left")
     return materialize(spark, "model_features", fingerprint(input_state(spark, root), fs, label_skip, cutoff), build,
                        sort_by=["date"])
 
@@ -251,19 +208,14 @@ def score_models(models: dict[str, PipelineModel], df: DataFrame) -> DataFrame:
     return out
 
 
-def _model_dir(spark, root, version):
-    return f"{run_root(spark)}/models-{fingerprint(root, version)}"
-
-
-def _training_width(df: DataFrame) -> int:
-    """Partitions for a training table: one per ~200k rows, at most the session's default.
-
-    Boosting runs several Spark jobs per tree over the same rows; a small training table
-    split into many partitions spends its time scheduling tasks, a large one still gets
-    the cluster's full parallelism.
-    """
-    cap = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cap, -(-df.count() // 200_000)))
+def _save_models(spark: SparkSession, root: str, version: str, models: dict[str, PipelineModel], mae: DataFrame | None = None) -> None:
+    """Enter the fitted models of all targets as one version, with their validation error."""
+    def save(folder: str) -> None:
+        for t, m in models.items():
+            m.save(f"{folder}/{t}")
+        if mae is not None:
+            mae.write.parquet(f"{folder}/validation_mae")
+    VersionLog(spark).enter("models", input_state(spark, root), version, store=save)
 
 
 def _fit_targets(train_valid: DataFrame, feats: list[str], valid_flag: F.Column | None, seed=0,
@@ -274,12 +226,13 @@ def _fit_targets(train_valid: DataFrame, feats: list[str], valid_flag: F.Column
     released afterwards. Each returned model is a whole pipeline (imputer, assembler, trees),
     so it can be saved and reloaded on its own.
     """
-    imp, vec = _assembly(feats)
     flagged = train_valid.withColumn("_is_valid", valid_flag if valid_flag is not None else F.lit(False))
+    known = flagged.where(~F.col("_is_valid")).agg(*[F.count(c).alias(c) for c in feats]).first()
+    imp, vec = _assembly([c for c in feats if known[c]])  # a feature without any value in training rows tells nothing
     imp_model = imp.fit(flagged.where(~F.col("_is_valid")))
     prepared = vec.transform(imp_model.transform(flagged)).select(
         "features", "_is_valid", *P.TARGETS)
-    prepared = prepared.coalesce(_training_width(prepared)).persist()
+    prepared = prepared.persist()
 
     def fit(t):
         extra = dict(params)
@@ -297,7 +250,7 @@ def _fit_targets(train_valid: DataFrame, feats: list[str], valid_flag: F.Column
 
 
 def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: str = P.DEFAULT_CUTOFF,
-                 fs: str = "f1", skip: int = 10, seed: int = 0, until: str | None = None, **params):
+                 until: str | None = None, fs: str = "f1", skip: int = 10, seed: int = 0, **params):
     """Fit, save and evaluate one model per target; returns (models, validation predictions).
 
     Training rows: labelled, in-season rows before ``cutoff``; early stopping watches the
@@ -312,13 +265,10 @@ def train_models(spark: SparkSession, root: str, version: str = "v1", cutoff: st
     if until:
         valid = valid.where(F.col("date") < F.lit(until).cast("date"))
     models = _fit_targets(train.unionByName(valid), feats, F.col("date") >= cut, seed=seed, **params)
-    base = _model_dir(spark, root, version)
-    for t, m in models.items():
-        m.write().overwrite().save(f"{base}/{t}")
     preds = score_models(models, valid.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
     truth = valid.select(*KEY, *[F.col(t).alias(f"_y_{t}") for t in P.TARGETS])
     mae = preds.join(truth, KEY).agg(*[F.avg(F.abs(F.col(t) - F.col(f"_y_{t}"))).alias(t) for t in P.TARGETS])
-    mae.write.mode("overwrite").parquet(f"{base}/_validation_mae")
+    _save_models(spark, root, version, models, mae)
     return models, preds
 
 
@@ -328,13 +278,14 @@ def train_per_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_models(spark: SparkSession, root: str, version: str = "v1", **training) -> dict[str, PipelineModel]:
-    """Reload saved per-target models; if this run has none, trains them with ``training`` and saves them."""
-    base = _model_dir(spark, root, version)
-    try:
-        return {t: PipelineModel.load(f"{base}/{t}") for t in P.TARGETS}
-    except Exception:
+    """The per-target models saved under ``version`` by this or an earlier session; if there are none for the input as it
+    is now, they are trained with ``training`` and saved. A saved model that can't be read is an error."""
+    key = (input_state(spark, root), version)
+    log = VersionLog(spark)
+    if log.find("models", *key) is None:
         train_models(spark, root, version, **training)
-        return {t: PipelineModel.load(f"{base}/{t}") for t in P.TARGETS}
+    folder = log.find("models", *key)
+    return {t: PipelineModel.load(f"{folder}/{t}") for t in P.TARGETS}
 
 
 def batch_score(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
@@ -355,9 +306,7 @@ def refit_full_history(spark: SparkSession, root: str, rounds: dict[str, int] |
     feats = model_inputs(feats_df)
     train = feats_df.where(F.col("seasonflag") > 0)
     models = _fit_targets(train, feats, None, early_stop=False, rounds=rounds or DEFAULT_ROUNDS)
-    base = _model_dir(spark, root, version)
-    for t, m in models.items():
-        m.write().overwrite().save(f"{base}/{t}")
+    _save_models(spark, root, version, models)
     return score_models(models, feats_df.select(*KEY, *feats)).select(*KEY, *P.TARGETS)
 
 

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there. One that can't be read is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
     """Queries run in here see ``key`` set to ``value``; None leaves it as it is."""
