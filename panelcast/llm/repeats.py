@@ -178,6 +178,15 @@ def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return found, np.frombuffer(pa.decompress(row["text"], row["n_text"], "zstd", asbytes=True) if row["n_text"] else b"", np.uint8)
 
 
+def string_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``LENGTH`` bytes at each place, worked out piece by piece, since sums over all places take much room."""
+    out = np.empty(max(0, len(data) - LENGTH + 1), np.uint64)
+    for at in range(0, len(out), 1 << 20):
+        piece = RangeHashes(data[at:at + (1 << 20) + LENGTH - 1]).windows(LENGTH)
+        out[at:at + len(piece)] = piece
+    return out
+
+
 def later_copies(found: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs of suffixes that have an equal one earlier, and which stretches hold a first one."""
     size = found["count"].astype(np.int64) + LENGTH - 1
@@ -192,9 +201,8 @@ def later_copies(found: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nd
     repeated, some = some[again], some[~again]  # equal rows are one document
     if not len(some):
         return np.zeros(0, STRETCH), np.ones(len(found), bool)
-    part = RangeHashes(text[spread(begin[some], size[some])])
     count = found["count"][some].astype(np.int64)
-    suffix = part.windows(LENGTH)[spread(np.cumsum(size[some]) - size[some], count)]
+    suffix = string_hashes(text[spread(begin[some], size[some])])[spread(np.cumsum(size[some]) - size[some], count)]
     order = np.argsort(suffix)
     group = np.flatnonzero(np.append(True, suffix[order][1:] != suffix[order][:-1]))
     later = np.ones(len(suffix), bool)
