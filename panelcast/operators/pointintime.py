@@ -14,12 +14,11 @@ quantiles are NULL, sums and counts are 0 and lags are ``fill``.
 Plan. The axis is numbered once (one row per calendar day at most, so a single-partition
 window over it is harmless). Panel rows get their position and spine rows their anchor by
 broadcast joins against that small table. Spine rows are then unioned into the panel as
-rows without measures and every feature is computed in one ``select`` over
-``Window.partitionBy(entity).orderBy(position)`` with range frames: one shuffle and one sort
-for all features of a panel. A panel is unique on (date, entity), so one entity's partition
-holds at most 2T rows however skewed the feed is. Sums, counts and means over long windows
-subtract two exact running totals (decimals), so their cost does not grow with N; short
-windows and the other reducers use sliding frames.
+rows without measures and shuffled once, by entity. Lags, changes and custom reducers are
+range frames of one window; every other reducer is computed per entity by
+``panelcast.functions.ranges``, whose cost hardly grows with N and whose arithmetic is the
+same for every N. A panel is unique on (date, entity), so an entity has at most one panel row
+and one spine row for each calendar day, however skewed the feed is.
 """
 
 from __future__ import annotations
@@ -27,12 +26,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.functions.ranges import range_quantiles, range_statistic
 
 UNBOUNDED = Window.unboundedPreceding
-# Exact running totals: 38 digits with 10 after the point.
-SUM_TYPE = "decimal(38,10)"
 
 
 @dataclass(frozen=True)
@@ -91,80 +93,80 @@ def anchor_positions(axis: DataFrame, query_dates: DataFrame, skip: int = 0, dat
         F.col("_q").alias(date), F.col("_k").cast("int").alias("_k"), "anchor_date")
 
 
-def _grow(w, upper: int):
-    return w.rangeBetween(UNBOUNDED, upper)
+RANGED = ("mean", "sum", "count", "max", "min", "var", "median", "quantile")
 
 
-# Windows up to this many positions use a sliding frame (a direct sum of at most this many
-# values); longer ones subtract two exact running totals, whose cost does not grow with N.
-SLIDING_MAX = 32
+def _framed(f: Feature, w, value_at_1: dict[str, Column]) -> Column:
+    """Features that are range frames of the entity's window."""
+    x = F.col(f.column)
+    if f.reducer == "custom":
+        return f.agg(x, w.rangeBetween(1 - f.n, 0))
+    if f.reducer == "lag":
+        at = F.max(x).over(w.rangeBetween(1 - f.n, 1 - f.n))
+        return F.when(F.col("_k") - f.n + 1 >= 1, at).otherwise(value_at_1[f.column])
+    if f.reducer == "lastmean":
+        return value_at_1[f.column]
+    raise ValueError(f"unknown reducer {f.reducer}")
 
 
-class _Totals:
-    """Running sums and non-null counts shared by every long-window feature of a column.
+def _entity_statistics(rows: pa.Table, features: Sequence[Feature], kept: Sequence[str]) -> pa.Table:
+    """The ``kept`` columns of an entity's spine rows, and each feature's value or NULL.
 
-    ``sum(c) over (unbounded preceding .. -N)`` is a growing frame that Spark maintains
-    incrementally, so each (column, offset) pair costs O(1) per row; pairs are computed once
-    in a first projection and reused by all features that need them.
+    Columns that share a reducer and a window length are computed together.
     """
+    is_spine = rows.column("_spine").to_numpy()
+    positions = rows.column("_k").to_numpy().astype(np.int64)
+    order = np.flatnonzero(~is_spine)
+    order = order[np.argsort(positions[order], kind="stable")]
+    axis, anchors = positions[order], positions[is_spine]
+    end = np.searchsorted(axis, anchors, "right")
+    columns = sorted({f.column for f in features})
+    x = np.empty((len(order), len(columns)))
+    known = np.empty(x.shape, bool)
+    for i, c in enumerate(columns):
+        values = rows.column(f"_x_{c}").combine_chunks()
+        known[:, i] = values.is_valid().to_numpy(zero_copy_only=False)[order]
+        x[:, i] = values.fill_null(0.0).to_numpy(zero_copy_only=False)[order]
+
+    done: dict[tuple[str, int], tuple[dict[str, int], np.ndarray]] = {}
+
+    def statistic(kind: str, f: Feature) -> np.ndarray:
+        if (kind, f.n) not in done:
+            users = ("sum", "mean") if kind == "sum" else RANGED if kind == "count" else (kind,)
+            same = sorted({columns.index(g.column) for g in features if g.n == f.n and g.reducer in users})
+            begin = np.searchsorted(axis, anchors - f.n, "right")
+            done[kind, f.n] = {columns[i]: j for j, i in enumerate(same)}, range_statistic(kind, x[:, same], known[:, same], begin, end)
+        place, values = done[kind, f.n]
+        return values[:, place[f.column]]
+
+    def value(f: Feature) -> pa.Array:
+        count = statistic("count", f)
+        if f.reducer == "count":
+            return pa.array(count)
+        if f.reducer == "mean":
+            out = statistic("sum", f) / np.maximum(count, 1)
+        elif f.reducer in ("median", "quantile"):
+            i = columns.index(f.column)
+            before = np.concatenate([[0], np.cumsum(known[:, i])])
+            begin = np.searchsorted(axis, anchors - f.n, "right")
+            q = np.full(len(anchors), 0.5 if f.reducer == "median" else f.q)
+            out = range_quantiles(x[known[:, i], i], before[begin], before[end], q)
+        else:
+            out = statistic(f.reducer, f)
+        return pa.array(out, mask=count == 0)
 
-    def __init__(self, w):
-        self.w = w
-        self.cols: dict[str, Column] = {}
-
-    def _get(self, kind: str, c: str, upper: int) -> Column:
-        name = f"__{kind}_{c}_{-upper}"
-        if name not in self.cols:
-            x = F.col(c)
-            frame = self.w.rangeBetween(UNBOUNDED, upper)
-            self.cols[name] = (F.sum(x.cast(SUM_TYPE)) if kind == "s" else F.count(x)).over(frame)
-        return F.col(name)
-
-    def window(self, c: str, n: int) -> tuple[Column, Column]:
-        zero = F.lit(0).cast(SUM_TYPE)
-        total = F.coalesce(self._get("s", c, 0), zero) - F.coalesce(self._get("s", c, -n), zero)
-        count = self._get("c", c, 0) - F.coalesce(self._get("c", c, -n), F.lit(0))
-        return total, count
-
-
-def _sum_count_mean(f: Feature, w, totals: _Totals) -> Column:
-    x = F.col(f.column)
-    if f.n <= SLIDING_MAX:
-        frame = w.rangeBetween(1 - f.n, 0)
-        total, count = F.sum(x).over(frame), F.count(x).over(frame)
-        mean = F.avg(x).over(frame)
-    else:
-        total, count = totals.window(f.column, f.n)
-        mean = F.when(count > 0, (total / count).cast("double"))
-        total = total.cast("double")
-    return {"sum": total, "count": count, "mean": mean}[f.reducer]
+    spine = rows.select(kept).filter(pa.array(is_spine))
+    return pa.table([*spine.columns, *[value(f) for f in features]], names=[*kept, *[f"__{f.out}" for f in features]])
 
 
-def _feature_expr(f: Feature, w, value_at_1: dict[str, Column], totals: _Totals) -> Column:
-    x = F.col(f.column)
-    k = F.col("_k")
-    if f.reducer in ("sum", "count", "mean"):
-        return _sum_count_mean(f, w, totals)
-    frame = w.rangeBetween(1 - f.n, 0)
-    if f.reducer == "max":
-        return F.max(x).over(frame)
-    if f.reducer == "min":
-        return F.min(x).over(frame)
-    if f.reducer == "var":
-        return F.var_pop(x).over(frame)
-    if f.reducer == "median":
-        return F.percentile(x, 0.5).over(frame)
-    if f.reducer == "quantile":
-        return F.percentile(x, f.q).over(frame)
-    if f.reducer == "custom":
-        return f.agg(x, frame)
-    if f.reducer == "lag":
-        at = F.max(x).over(w.rangeBetween(1 - f.n, 1 - f.n))
-        return F.when(k - f.n + 1 >= 1, at).otherwise(value_at_1[f.column])
-    if f.reducer == "lastmean":
-        mean = _sum_count_mean(Feature(f.column, "mean", f.n), w, totals)
-        return F.when(k >= f.n, mean).otherwise(value_at_1[f.column])
-    raise ValueError(f"unknown reducer {f.reducer}")
+def _with_statistics(rows: DataFrame, entity: list[str], features: Sequence[Feature], kept: Sequence[str]) -> DataFrame:
+    """Spine rows with their ``kept`` columns and the ``RANGED`` features; the split by entity is reused."""
+    types = {f.column: rows.schema[f.column].dataType for f in features}
+    number = {c: F.col(c).cast("double") if isinstance(t, T.NumericType) else F.when(F.col(c).isNotNull(), 1.0) for c, t in types.items()}
+    schema = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in kept]
+                          + [T.StructField(f"__{f.out}", T.LongType() if f.reducer == "count" else T.DoubleType()) for f in features])
+    needed = rows.select("_spine", *kept, *[e.alias(f"_x_{c}") for c, e in number.items()])
+    return needed.groupBy(*entity).applyInArrow(lambda table: _entity_statistics(table, features, kept), schema)
 
 
 def _apply_fill(f: Feature, c: Column, blank: Column) -> Column:
@@ -243,19 +245,26 @@ def point_in_time(panel: DataFrame, spine: DataFrame, entity: str | Sequence[str
     whole = Window.partitionBy(*ent)
     value_at_1 = {c: F.max(F.when((F.col("_k") == 1) & ~F.col("_spine"), F.col(c))).over(whole)
                   for c in {f.column for f in features if f.reducer in ("lag", "lastmean")}}
-    totals = _Totals(w)
+    ranged = [f for f in features if f.reducer in RANGED]
+    full = {f.out: Feature(f.column, "mean", f.n, name=f"{f.out}_full") for f in features if f.reducer == "lastmean"}
     exprs = []
     for f in features:
         if f.reducer == "changes":
             i = change_feats.index(f)
-            e = F.sum(F.col(f"_chg{i}")).over(w.rangeBetween(2 - f.n, 0))
-        else:
-            e = _feature_expr(f, w, value_at_1, totals)
-        exprs.append(e.alias(f"__{f.out}"))
-    base = ["_spine", "_q", *ent, *keep, "_k", "_in_u"]
-    if totals.cols:
-        rows = rows.select(*rows.columns, *[c.alias(n) for n, c in totals.cols.items()])
-    computed = rows.select(*base, *exprs).where(F.col("_spine"))
+            exprs.append(F.sum(F.col(f"_chg{i}")).over(w.rangeBetween(2 - f.n, 0)).alias(f"__{f.out}"))
+        elif f.reducer not in RANGED:
+            exprs.append(_framed(f, w, value_at_1).alias(f"__{f.out}"))
+    base = ["_q", *ent, *keep, "_k", "_in_u"]
+    statistics = [*ranged, *full.values()]
+    measured = sorted({f.column for f in statistics} - set(base))
+    computed = rows.select(F.coalesce("_spine", F.lit(False)).alias("_spine"), *base, *measured, *exprs)
+    if statistics:
+        kept = [c for c in computed.columns if c != "_spine" and c not in measured]
+        computed = _with_statistics(computed, ent, statistics, kept)
+    else:
+        computed = computed.where("_spine")
+    for name, f in full.items():
+        computed = computed.withColumn(f"__{name}", F.when(F.col("_k") >= f.n, F.col(f"__{f.out}")).otherwise(F.col(f"__{name}")))
     blank = (F.col("_k") == 0) | ~F.coalesce(F.col("_in_u"), F.lit(False))
     return computed.select(F.col("_q").alias(date), *ent, *keep,
                            *[_apply_fill(f, F.col(f"__{f.out}"), blank).alias(f.out) for f in features])

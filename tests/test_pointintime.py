@@ -4,9 +4,11 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions.ranges import range_quantiles
 from panelcast.operators.pointintime import (Feature, anchor_positions, own_history_mean,
                                              point_in_time, population_total)
 
@@ -128,7 +130,7 @@ def test_matches_brute_force(spark, seed):
     spine = spark.createDataFrame(spine_rows, "date date, entity bigint")
     u = spark.createDataFrame([(x,) for x in universe], "entity bigint")
     specs = [("mean", 3), ("mean", 40), ("sum", 5), ("sum", 40), ("count", 4), ("count", 50), ("max", 6),
-             ("min", 6), ("var", 5), ("median", 5), ("lag", 1), ("lag", 3), ("changes", 6), ("lastmean", 40)]
+             ("min", 6), ("var", 5), ("median", 5), ("median", 40), ("var", 40), ("max", 40), ("lag", 1), ("lag", 3), ("changes", 6), ("lastmean", 40)]
     for skip in (0, 3):
         feats = [Feature("v", r, n, -7.0) for r, n in specs]
         got = {(r["date"], r["entity"]): r for r in
@@ -157,3 +159,27 @@ def test_own_history_mean(spark):
     assert got[(D(2024, 1, 14), 1)] == pytest.approx(sum(range(4, 14)) / 10)
     assert got[(D(2024, 2, 1), 1)] == pytest.approx(sum(range(5, 15)) / 10)
     assert got[(D(2024, 1, 9), 2)] is None
+
+
+def test_values_of_any_size_at_any_window(spark):
+    """Large values leave no trace once they are out of the window, and small ones aren't rounded away."""
+    values = [1e30, -3e-11, 4e-11, None, 1e150, 2e-11, 5e-11] + [3e-11 * i for i in range(60)]
+    panel = spark.createDataFrame([(D(2024, 1, 1) + dt.timedelta(days=i), 1, v) for i, v in enumerate(values)], "date date, entity bigint, v double")
+    rows = panel.collect()
+    specs = [(r, n) for r in ("mean", "sum", "count", "max", "min", "var", "median") for n in (1, 2, 31, 32, 33, 60, 1500)]
+    got = point_in_time(panel, panel.select("date", "entity"), "entity", [Feature("v", r, n) for r, n in specs]).collect()
+    assert len(got) == len(values)
+    for row in got:
+        for r, n in specs:
+            want = _brute([tuple(x) for x in rows], {1}, row["date"], 1, 0, n, r, None)
+            assert row[f"v_{r}{n}"] == (None if want is None else pytest.approx(want, rel=1e-9, abs=1e-24)), (row["date"], r, n)
+
+
+def test_range_quantiles():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 2, 7, 300):
+        x = rng.integers(0, 40, size).astype(float)
+        lo, hi = np.sort(rng.integers(0, size + 1, (2, 200)), axis=0)
+        q = rng.choice([0, 0.05, 0.25, 0.5, 0.95, 1], 200)
+        want = [np.quantile(x[a:b], p) if b > a else np.nan for a, b, p in zip(lo, hi, q)]
+        np.testing.assert_allclose(range_quantiles(x, lo, hi, q), want, atol=1e-12)
