@@ -6,8 +6,8 @@ and a partition fixes how many of an item's smallest shingle hashes make its ske
 size may lack. So every document that contains an item holds a part of the item's sketch, and none is missed.
 Such documents are then compared with the item's shingles word by word.
 
-Words are runs of letters, digits and non-ASCII characters, in lower case. A text of fewer than five words has
-one shingle, which is all of it; a text without words has none and is never found.
+Words are runs of letters, digits and non-ASCII characters, in lower case. An item of fewer than five words has
+one shingle, which is all of it, and is compared with runs of as many words; one without words is never found.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.storage import store
 from panelcast.llm.textbytes import RangeHashes, flat_texts, mix, text_slices, word_spans
 from panelcast.session import table_path
 
@@ -30,17 +31,17 @@ IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 FILTER_BITS = 20
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number, start and end of every shingle."""
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text number, start and end of every shingle of ``size`` words, or of the whole text if it has fewer."""
     start, end, text = word_spans(data, offsets, IN_WORD)
     words = RangeHashes(data).ranges(start, end)
     n = np.bincount(text, minlength=len(offsets) - 1)
-    count = np.where(n >= WORDS, n - WORDS + 1, np.minimum(n, 1))
+    count = np.where(n >= size, n - size + 1, np.minimum(n, 1))
     first = np.repeat(np.cumsum(n) - n, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     owner = np.repeat(np.arange(len(n)), count)
-    width = np.minimum(n, WORDS)[owner]
+    width = np.minimum(n, size)[owner]
     total = width.astype(np.uint64)
-    for k in range(WORDS):
+    for k in range(size):
         word = words[np.minimum(first + k, len(words) - 1)] if len(words) else words
         total = np.where(k < width, mix(total + word), total)
     return total, owner, start[first], end[first + width - 1]
@@ -53,9 +54,12 @@ def shingle_texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[
 
 
 class ItemIndex:
-    """Sketches and shingles of a block of items."""
+    """Sketches and shingles of a block of items.
 
-    def __init__(self, texts: list[str], contained: float):
+    With ``short_inside``, items of fewer than five words are found anywhere in a text, else only as a whole text.
+    """
+
+    def __init__(self, texts: list[str], contained: float, short_inside: bool):
         data, offsets = flat_texts(pc.utf8_lower(pa.array(texts, pa.string())))
         hashes, owner, start, end = shingles(data, offsets)
         words = shingle_texts(data, start, end)
@@ -63,8 +67,11 @@ class ItemIndex:
         self.contained = contained
         self.shingles = [frozenset(words[a:b]) for a, b in zip(cut, cut[1:])]
         items = defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for k, (a, b) in enumerate(zip(cut, cut[1:])):
-            if b > a:
+            if b > a and short_inside and len(words[a]) < WORDS:
+                self.short[len(words[a])][int(hashes[a])].append(k)
+            elif b > a:
                 own = np.unique(hashes[a:b])
                 largest = 1 << int(len(own) - 1).bit_length()  # sizes of the item's partition end here
                 for h in own[:int((1 - contained) * largest + 1e-9) + 1].tolist():
@@ -90,6 +97,20 @@ class ItemIndex:
                 shared = len(self.shingles[k] & own)
                 if shared >= self.contained * len(self.shingles[k]) - 1e-9:
                     yield text, k, shared
+        for size, short in self.short.items():
+            yield from self._find_short(data, offsets, size, short)
+
+    def _find_short(self, data: np.ndarray, offsets: np.ndarray, size: int, short: dict[int, list[int]]) -> Iterator[tuple[int, int, int]]:
+        """The same for items of ``size`` words, which have one shingle each."""
+        hashes, owner, start, end = shingles(data, offsets, size)
+        some = np.flatnonzero(np.isin(hashes, np.array(list(short), np.uint64)))
+        # One place for each text and shingle is enough.
+        some = some[np.unique(np.stack([owner[some].astype(np.uint64), hashes[some]]), axis=1, return_index=True)[1]]
+        for at in some.tolist():
+            words = shingle_texts(data[start[at]:end[at]], np.array([0]), end[at:at + 1] - start[at])
+            for k in short[int(hashes[at])]:
+                if self.shingles[k].issuperset(words):
+                    yield int(owner[at]), k, 1
 
 
 def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, int, str]]]:
@@ -105,7 +126,7 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, int, str]]]:
 def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
     """One row for each document and item text that it contains.
 
-    ``item_id`` is the smallest id among ``n_items`` items with that text. ``containment`` is the share of the item's
+    ``item_id`` is the smallest id among ``n_items`` items with that text (see ``item_copies``). ``containment`` is the share of the item's
     shingles that the document holds. Null texts are empty, a null ``doc_id`` stays null, rows that repeat are
     searched each, and other columns are left out. Items are taken in blocks, each against all documents.
     """
@@ -114,7 +135,7 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
     out = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items):
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex([x[2] for x in block], contained)
+            index = ItemIndex([x[2] for x in block], contained, short_inside=True)
             for batch in text_slices(batches, "text", 8 << 20):
                 ids = batch.column("doc_id")
                 rows = [(ids[t].as_py(), block[k][0], block[k][1], n, n / len(index.shingles[k])) for t, k, n in index.find(batch.column("text"))]
@@ -126,10 +147,13 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
 
 
 def without_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED) -> DataFrame:
-    """The rows of ``docs`` that contain no item, with all their columns."""
+    """The rows of ``docs`` that contain no item, with all their columns.
+
+    An item of fewer than five words only counts where it is the whole text: clean texts hold such words by chance.
+    """
     for block in item_blocks(items):
         def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex([x[2] for x in block], contained)
+            index = ItemIndex([x[2] for x in block], contained, short_inside=False)
             for batch in text_slices(batches, "text", 8 << 20):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[t for t, _, _ in index.find(batch.column("text"))]] = False
@@ -139,6 +163,19 @@ def without_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINE
     return docs
 
 
+def item_copies(items: DataFrame) -> DataFrame:
+    """``item_id`` and ``copy_of`` of each item whose text an item with a smaller id has too."""
+    texts = items.where("text is not null").select("item_id", F.col("text").cast("string").alias("text"))
+    first = texts.groupBy("text").agg(F.min("item_id").alias("copy_of"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return texts.join(first, "text").where("item_id > copy_of").select(F.col("item_id").cast("long").alias("item_id"), F.col("copy_of").cast("long").alias("copy_of"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
-    """Benchmark items contained in documents under ``root``."""
-    return contained_items(*[spark.read.parquet(table_path(root, t)) for t in ("documents", "benchmark")])
+    """Benchmark items contained in documents under ``root``.
+
+    Further items with the text of a leaked one follow once each, with no ``doc_id`` and with ``copy_of``.
+    """
+    docs, items = [spark.read.parquet(table_path(root, t)) for t in ("documents", "benchmark")]
+    leaks = store(contained_items(docs, items), "leaks")
+    copies = item_copies(items).join(leaks.select(F.col("item_id").alias("copy_of")).distinct(), "copy_of", "left_semi")
+    return leaks.unionByName(copies, allowMissingColumns=True)
