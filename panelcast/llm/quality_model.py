@@ -25,18 +25,18 @@ Rule = frozenset[Condition]
 
 
 def statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each text. A null text is an empty one."""
+    """``doc_id``, ``text_hash`` and the statistics of each text. A null text is an empty one."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counted = lambda characters: F.length(text) - F.length(F.translate(text, characters, ""))
     words, lines = F.split(text, r"[\x20\x09-\x0D]+"), F.split(text, "\n")
     several = lambda x: F.transform(F.array(x), lambda a: F.struct(F.size(a).alias("n"), F.size(F.array_distinct(a)).alias("kinds")))[0]
     row = docs.select(
-        "doc_id", F.length(text).alias("chars"), several(words).alias("words"), several(lines).alias("lines"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.length(text).alias("chars"), several(words).alias("words"), several(lines).alias("lines"),
         counted(WHITE_SPACE).alias("blanks"), counted("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("capitals"), counted("0123456789").alias("digits"),
         counted(".,;:").alias("stops"), counted("!?").alias("calls"), counted("#*$%&~^@").alias("symbols"), counted("|<>{}[]=_/\\").alias("markup"))
     a_word = lambda c: (F.col(c) / F.greatest(F.col("words.n"), F.lit(1))).alias(f"{c}_a_word")
     return row.select(
-        "doc_id", F.log1p("words.n").alias("log_words"), ((F.col("chars") - F.col("blanks")) / F.greatest("words.n", F.lit(1))).alias("word_length"),
+        "doc_id", "text_hash", F.log1p("words.n").alias("log_words"), ((F.col("chars") - F.col("blanks")) / F.greatest("words.n", F.lit(1))).alias("word_length"),
         (F.col("words.kinds") / F.col("words.n")).alias("distinct_words"), (F.col("lines.kinds") / F.col("lines.n")).alias("distinct_lines"),
         (F.col("lines.n") / F.greatest("words.n", F.lit(1))).alias("lines_a_word"), *map(a_word, ("capitals", "digits", "stops", "calls", "symbols", "markup")))
 
@@ -107,17 +107,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 200_000
     """Score every text for quality, with a model learnt from ``labels`` (doc_id, quality).
 
     Labels of held-out documents and null labels aren't used. Of the others, about ``sample_rows`` train the model,
-    picked by a hash of the id. Only the text counts for a score. Returns ``doc_id``, ``held_out``, ``score`` and
-    ``predicted``; rows that repeat are scored each, and other columns are left out.
+    picked by a hash of the id. Only the text counts for a score. Returns ``doc_id``, ``held_out``, ``score``,
+    ``predicted`` and ``text_hash``; rows that repeat are scored each, and other columns are left out.
     """
     rows = store(statistics(docs), "statistics")
-    names = rows.columns[1:]
+    names = rows.columns[2:]
     usable = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("_label"))
     share = min(1.0, sample_rows / max(1, usable.count()))
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     model = fit_rules(store(rows.join(picked, "doc_id"), "training"), "_label", names)
-    return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score"), "text_hash")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

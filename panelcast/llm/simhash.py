@@ -46,14 +46,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed 64-bit integer."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 16 << 20):
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(bits.view(np.int64))], names=["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(sign, "doc_id long, bits long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(sign, "doc_id long, text_hash long, bits long")
 
 
 class BKTree:
@@ -111,16 +112,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     """Each document's ``fingerprint`` and ``component_id``, the smallest ``doc_id`` that it is linked to.
 
     Links join fingerprints that differ in at most ``radius`` bits, and components follow links of links.
-    Null and empty texts have fingerprint 0 and are linked like any other. Rows that repeat are rows of
-    their own; a null ``doc_id`` is never the smallest. Other columns are left out.
+    ``is_first`` marks the document that has this id; of several, the one with the least ``text_hash``. Rows equal in
+    both are all marked. Null and empty texts have fingerprint 0 and are linked like any other. A null ``doc_id`` comes
+    after all others, and ``component_id`` is null if a group has no other. Other columns are left out.
     """
     signed = store(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = store(signed.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = store(signed.groupBy("bits").agg(F.min(place).alias("first")), "distinct")
     roots = connected_components(near_links(distinct.select("bits"), radius)).toDF("bits", "root")
     classes = store(distinct.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root")), "classes")
-    first = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    return signed.join(classes.join(first, "root").select("bits", "component_id"), "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    first = classes.groupBy("root").agg(F.min("first").alias("least"))
+    return signed.join(classes.join(first, "root").select("bits", "least"), "bits").select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("least.doc_id").alias("component_id"),
+        "text_hash", place.eqNullSafe(F.col("least")).alias("is_first"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
