@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.coerce import sqrt_label, unsqrt_label
 from panelcast.operators.calendar import with_season_flag
-from panelcast.operators.pointintime import Feature, point_in_time, population_total
+from panelcast.operators.pointintime import Block, Feature, point_in_time_blocks, population_total
 from panelcast.plans import features as FT
 from panelcast.plans import panels as PP
 from panelcast.plans import preset as P
@@ -70,15 +70,9 @@ def stored_panels(spark: SparkSession, root: str, cutoff: str | None = None) ->
             "rosters": PP.roster_status_panel(spark, root), "followers": PP.follower_panel(spark, root), "events": FT.event_panel(spark, root)}
 
 
-def _preset_blocks(spark, root, fs: str, label_skip: int, panels: dict[str, DataFrame], spine_df: DataFrame) -> list[DataFrame]:
+def _preset_blocks(fs: str, label_skip: int, panels: dict[str, DataFrame]) -> list[Block]:
     w = P.FEATURE_SETS[fs]
-    u = PP.universe(spark, root).select("playerId")
-    box = panels["box"]
     g5 = P.BOX_GROUP5
-
-    def pit(panel, feats, skip=0):
-        return point_in_time(panel, spine_df, "playerId", feats, skip=skip, universe=u)
-
     label_feats = [Feature(t, "mean", n, 0.0) for t in P.TARGETS for n in w["target"]]
     box_feats = ([Feature(m, "lag", n, -1.0) for m in P.BOX_MEASURES if m != "stolenBasesPitching" for n in (1, 2)]
                  + [Feature(m, "mean", n, 0.0) for m in P.BOX_MEAN_MEASURES for n in w["score"]]
@@ -86,20 +80,16 @@ def _preset_blocks(spark, root, fs: str, label_skip: int, panels: dict[str, Data
                  + [Feature(m, "sum", n, 0.0) for m in P.BOX_COUNT_MEASURES for n in w["score"]]
                  + [Feature(c, "lag", n, -1.0) for c in ("home", "battingOrder") for n in range(3, 15)]
                  + [Feature("home", "count", n, 0) for n in w["group5"]])
-    status = [
-        pit(panels["awards"], [Feature("awardId", "lag", 1, -1.0), Feature("awardId", "count", 365, 0)]),
-        pit(panels["transactions"], [Feature(c, "lag", 1, -1.0) for c in ("typeCode", "toTeamId", "fromTeamId")]),
-        pit(panels["rosters"], [Feature("statusCode", "lag", 1, -1.0)]
-            + [Feature("statusCode", "count", n, 0) for n in w["score"]]),
-        pit(panels["followers"].withColumn("followers_log1p", F.log1p("numberOfFollowers")),
-            [Feature("followers_log1p", "lag", 1, 0.0)]),
-    ]
-    population = population_total(box, spine_df.select("date").distinct(), P.BOX_GROUP2 + P.BOX_MEAN_MEASURES[24:],
-                                  n=1, fill=-1.0)
-    events = pit(panels["events"], [Feature(m, "lag", n, 0.0) for m in P.EVENT_MEASURES for n in (1, 2)])
-    events = with_season_flag(events, FT.calendar(spark, root))
-    return [pit(panels["labels"], label_feats, label_skip), *status, pit(box, box_feats), events,
-            spine_df.select(*KEY).join(population, "date", "left")]
+    return [
+        Block(panels["labels"], label_feats, label_skip),
+        Block(panels["awards"], [Feature("awardId", "lag", 1, -1.0), Feature("awardId", "count", 365, 0)]),
+        Block(panels["transactions"], [Feature(c, "lag", 1, -1.0) for c in ("typeCode", "toTeamId", "fromTeamId")]),
+        Block(panels["rosters"], [Feature("statusCode", "lag", 1, -1.0)]
+              + [Feature("statusCode", "count", n, 0) for n in w["score"]]),
+        Block(panels["followers"].withColumn("followers_log1p", F.log1p("numberOfFollowers")),
+              [Feature("followers_log1p", "lag", 1, 0.0)]),
+        Block(panels["box"], box_feats),
+        Block(panels["events"], [Feature(m, "lag", n, 0.0) for m in P.EVENT_MEASURES for n in (1, 2)])]
 
 
 def preset_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
@@ -108,13 +98,15 @@ def preset_features(spark: SparkSession, root: str, fs: str = "f1", label_skip:
     """The wide point-in-time feature table of the preset (639 feature columns).
 
     ``label_skip`` delays the label block (training mode); ``cutoff`` freezes labels at a date
-    (serving mode). One pass per panel computes that panel's whole block; the blocks are
-    joined on the spine key. ``panels`` replaces the stored panels (see ``stored_panels``).
+    (serving mode). All panels' features are computed in one pass by player; what depends on the
+    date only is joined from tables of calendar-day size. ``panels`` replaces the stored panels (see ``stored_panels``).
     """
     s = spine_df if spine_df is not None else FT.spine(spark, root)
-    blocks = _preset_blocks(spark, root, fs, label_skip, panels or stored_panels(spark, root, cutoff), s)
-    out = reduce(lambda a, b: a.join(b, KEY, "left"), blocks[1:], blocks[0])
-    return out
+    panels = panels or stored_panels(spark, root, cutoff)
+    own = point_in_time_blocks(_preset_blocks(fs, label_skip, panels), s, "playerId", universe=PP.universe(spark, root).select("playerId"))
+    population = population_total(panels["box"], s.select("date").distinct(), P.BOX_GROUP2 + P.BOX_MEAN_MEASURES[24:],
+                                  n=1, fill=-1.0)
+    return with_season_flag(own, FT.calendar(spark, root)).join(F.broadcast(population), "date", "left")
 
 
 def feature_columns(df: DataFrame) -> list[str]:

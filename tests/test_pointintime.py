@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.ranges import range_quantiles
-from panelcast.operators.pointintime import (Feature, anchor_positions, own_history_mean,
-                                             point_in_time, population_total)
+from panelcast.operators.pointintime import (Block, Feature, anchor_positions, own_history_mean,
+                                             point_in_time, point_in_time_blocks, population_total)
 
 D = dt.date
 
@@ -146,6 +146,19 @@ def test_matches_brute_force(spark, seed):
                     assert have == pytest.approx(want, abs=1e-9), (q, e, skip, f.out, want, have)
 
 
+def test_panels_are_computed_in_one_pass(spark, golden):
+    panel, universe = golden
+    other = spark.createDataFrame([(D(2024, 1, 3), 1, 2, "a"), (D(2024, 1, 5), 3, 4, None)], "date date, entity bigint, n int, s string")
+    spine = spark.createDataFrame([(D(2024, 1, d), e) for d in range(1, 10) for e in (1, 2, 3, 9)], "date date, entity bigint")
+    blocks = [Block(panel, [Feature("v", "lag", 1, -1.0), Feature("v", "mean", 3)], 2),
+              Block(other, [Feature("n", "sum", 2, 0.0), Feature("n", "lag", 1, 0), Feature("s", "count", 2, 0)])]
+    together = point_in_time_blocks(blocks, spine, "entity", universe=universe)
+    got = {(r.date, r.entity): tuple(r)[2:] for r in together.collect()}
+    apart = [{(r.date, r.entity): tuple(r)[2:] for r in point_in_time(b.panel, spine, "entity", b.features, b.skip, universe=universe).collect()} for b in blocks]
+    assert got == {key: apart[0][key] + apart[1][key] for key in apart[0]} and len(got) == 36
+    assert together._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+
+
 def test_own_history_mean(spark):
     panel = spark.createDataFrame(
         [(D(2024, 1, d), 1, float(d)) for d in range(1, 15)] + [(D(2024, 1, 3), 2, None)],
