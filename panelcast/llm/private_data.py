@@ -202,15 +202,13 @@ def redaction_spans(found: DataFrame, redactor: Redactor) -> DataFrame:
     return found.select("key", *KINDS, F.concat(none, *taken[len(KINDS):]).alias("added"))
 
 
-def private_spans(docs: DataFrame, key: str = "doc_id", sample_docs: int = 100_000) -> DataFrame:
+def private_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Personal data of every text: ``key``, the number of exact spans of each kind, ``base_sha256`` of them, and all
     ``spans`` as text, ``kind:start:end`` by kind and place.
 
-    The model learns from about ``sample_docs`` texts, picked by a hash. Rows that repeat are reported each.
+    The model and its thresholds come from the candidates of all texts. Rows that repeat are reported each.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    picked = docs.where(F.pmod(F.xxhash64(key, "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    redactor = fit_redactor(find_spans(picked, key))
+    redactor = fit_redactor(find_spans(docs, key))
     write = lambda kind: lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"])
     extra = lambda kind: F.filter("added", lambda s: s["kind"] == kind)
     place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))

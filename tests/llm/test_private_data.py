@@ -63,3 +63,10 @@ def test_tables_without_spans(spark):
     assert private_data.private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     r = private_data.private_spans(spark.createDataFrame([(None, "none here")], "doc_id long, text string")).first()
     assert (r.doc_id, r.spans, r.n_email) == (None, "", 0)
+
+
+def test_the_model_learns_from_every_text(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(private_data, "fit_redactor", lambda found: seen.append(found.count()) or private_data.Redactor())
+    private_data.private_spans(spark.range(110_000).selectExpr("id as doc_id", "concat('number ', id) as text"))
+    assert seen == [110_000]
