@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -94,21 +95,37 @@ def _preset_blocks(fs: str, label_skip: int, panels: dict[str, DataFrame]) -> li
         Block(panels["events"], [Feature(m, "lag", n, 0.0) for m in P.EVENT_MEASURES for n in (1, 2)])]
 
 
+def _day_values(spark: SparkSession, root: str, panels: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
+    """The preset's features that depend on the date only: the season phase and totals over all players."""
+    totals = population_total(panels["box"], dates, P.BOX_GROUP2 + P.BOX_MEAN_MEASURES[24:], n=1, fill=-1.0)
+    phased = with_season_flag(totals, FT.calendar(spark, root))
+    return phased.select("date", F.struct("seasonflag", *[c for c in totals.columns if c != "date"]).alias("_day"))
+
+
+def _wide_features(spark: SparkSession, root: str, spine_df: DataFrame, panels: dict[str, DataFrame], blocks: list[Block],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Key, features of ``blocks``, features of the date and ``keep`` columns of every spine row.
+
+    What belongs to the date is joined to the narrow spine, not to the wide features.
+    """
+    days = _day_values(spark, root, panels, spine_df.select("date").distinct())
+    out = point_in_time_blocks(blocks, spine_df.join(F.broadcast(days), "date"), "playerId",
+                               universe=PP.universe(spark, root).select("playerId"), keep=["_day", *keep])
+    return out.select(*KEY, *[f.out for b in blocks for f in b.features], "_day.*", *keep)
+
+
 def preset_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: int = 10,
                     cutoff: str | None = None, spine_df: DataFrame | None = None,
-                    panels: dict[str, DataFrame] | None = None) -> DataFrame:
+                    panels: dict[str, DataFrame] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The wide point-in-time feature table of the preset (639 feature columns).
 
     ``label_skip`` delays the label block (training mode); ``cutoff`` freezes labels at a date
-    (serving mode). All panels' features are computed in one pass by player; what depends on the
-    date only is joined from tables of calendar-day size. ``panels`` replaces the stored panels (see ``stored_panels``).
+    (serving mode). All panels' features are computed in one pass by player. ``panels`` replaces the stored
+    panels (see ``stored_panels``). The ``keep`` columns of ``spine_df`` follow the features.
     """
     s = spine_df if spine_df is not None else FT.spine(spark, root)
     panels = panels or stored_panels(spark, root, cutoff)
-    own = point_in_time_blocks(_preset_blocks(fs, label_skip, panels), s, "playerId", universe=PP.universe(spark, root).select("playerId"))
-    population = population_total(panels["box"], s.select("date").distinct(), P.BOX_GROUP2 + P.BOX_MEAN_MEASURES[24:],
-                                  n=1, fill=-1.0)
-    return with_season_flag(own, FT.calendar(spark, root)).join(F.broadcast(population), "date", "left")
+    return _wide_features(spark, root, s, panels, _preset_blocks(fs, label_skip, panels), keep)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
@@ -124,10 +141,17 @@ def train_serve_features(spark: SparkSession, root: str, fs: str = "f1", cutoff:
                          train_skip: int = 10) -> DataFrame:
     """The same feature columns in training mode (label block delayed ``train_skip`` days) and in
     serving mode (no delay, labels known only before ``cutoff``); ``mode`` tells them apart."""
-    train = preset_features(spark, root, fs, label_skip=train_skip)
-    serve = preset_features(spark, root, fs, label_skip=0, cutoff=cutoff)
-    return (train.select(F.lit("train").alias("mode"), *train.columns)
-            .unionByName(serve.select(F.lit("serve").alias("mode"), *serve.columns)))
+    panels = stored_panels(spark, root)
+    labels, *others = _preset_blocks(fs, train_skip, panels)
+    names = [f.out for f in labels.features]
+    known = PP.engagement_label_panel(spark, root, cutoff=cutoff)
+    served = Block(known, [replace(f, name=f"_serve_{f.out}") for f in labels.features])
+    # The modes differ in the label block only, so all else is computed once.
+    both = _wide_features(spark, root, FT.spine(spark, root), panels, [labels, served, *others])
+    modes = F.array(*[F.struct(F.lit(mode).alias("mode"), *[F.col(prefix + c).alias(c) for c in names])
+                      for mode, prefix in (("train", ""), ("serve", "_serve_"))])
+    rest = [c for c in both.columns if c not in {*KEY, *names, *[f.out for f in served.features]}]
+    return both.select(*KEY, *rest, F.explode(modes).alias("_m")).select("_m.mode", *KEY, *[f"_m.{c}" for c in names], *rest)
 
 
 def stored_features(spark: SparkSession, root: str, version: str, fs: str = "f1", label_skip: int = 10,
@@ -151,9 +175,8 @@ def model_features(spark: SparkSession, root: str, fs: str = "f1", label_skip: i
                    cutoff: str | None = None) -> DataFrame:
     """The preset features of every spine row plus its labels, stored for each state of the input."""
     def build():
-        feats = preset_features(spark, root, fs, label_skip, cutoff)
-        lab = PP.engagement_label_panel(spark, root).select(*KEY, *P.TARGETS)
-        return feats.select(*KEY, *[F.col(c).cast("double").alias(c) for c in feature_columns(feats)]).join(lab, KEY, "left")
+        feats = preset_features(spark, root, fs, label_skip, cutoff, PP.engagement_label_panel(spark, root), keep=P.TARGETS)
+        return feats.select(*KEY, *[F.col(c).cast("double").alias(c) for c in feature_columns(feats)], *P.TARGETS)
     return materialize(spark, "model_features", fingerprint(input_state(spark, root), fs, label_skip, cutoff), build)
 
 

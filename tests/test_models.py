@@ -31,3 +31,15 @@ def test_shared_vectors_change_no_forecast(spark):
         assert {i: r[t] for i, r in got.items()} == pytest.approx(alone)
         known = [(r[4 + P.TARGETS.index(t)], alone[r[0]]) for r in rows if r[3] and r[4 + P.TARGETS.index(t)] is not None]
         assert errors[t] == (pytest.approx(sum(abs(y - p) for y, p in known) / len(known)), len(known))
+
+
+def test_both_modes_come_from_one_pass_over_the_players(spark, small_root):
+    both = MD.train_serve_features(spark, small_root)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+    alone = {"train": MD.preset_features(spark, small_root),
+             "serve": MD.preset_features(spark, small_root, label_skip=0, cutoff=P.DEFAULT_CUTOFF)}
+    some = "date in ('2025-04-30', '2025-05-20') or date = '2022-01-01'"
+    for mode, features in alone.items():
+        assert both.columns == ["mode", *features.columns]
+        got = both.where(F.col("mode") == mode).drop("mode").where(some).collect()
+        assert got and sorted(map(repr, got)) == sorted(map(repr, features.where(some).collect()))
