@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from panelcast.operators.profile import column_medians
 from panelcast.plans import models as MD
 from panelcast.plans import preset as P
 
@@ -43,3 +44,12 @@ def test_both_modes_come_from_one_pass_over_the_players(spark, small_root):
         assert both.columns == ["mode", *features.columns]
         got = both.where(F.col("mode") == mode).drop("mode").where(some).collect()
         assert got and sorted(map(repr, got)) == sorted(map(repr, features.where(some).collect()))
+
+
+def test_medians_of_all_columns_at_once(spark):
+    rows = [(float(i * 7919 % 20_000), None if i % 3 else float(i % 10), float("nan") if i % 2 else 4.0, None) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = column_medians(df.repartition(2), ["a", "b", "c", "d"])
+    assert got["a"] == pytest.approx(10_000, abs=20)
+    assert got == {"a": got["a"], "b": 4.0, "c": 4.0}
+    assert column_medians(df.where("a < 5"), ["a"]) == {"a": 2.0}
