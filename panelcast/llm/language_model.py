@@ -167,6 +167,10 @@ def blocks(line: np.ndarray, size: int) -> Iterator[np.ndarray]:
         yield line[at - SIDE:min(at + size, len(line) - SIDE) + SIDE]
 
 
+def flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([a.ravel() for a in arrays])
+
+
 def train_round(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Network:
     """The network after every task has trained a copy of it on its texts."""
     sc = docs.sparkSession.sparkContext
@@ -180,11 +184,11 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Ne
             ids, text = word_ids(batch.column("text"))
             for block in blocks(in_line(words.number(ids), text)[0], size):
                 copy.predict(block, learn=True)
-        gain = [(a - b).ravel() for a, b in zip(copy.met, met)]
-        moved = [g * (a - b).ravel() for g, a, b in zip(gain, copy.weights, weights)]
-        flat = np.concatenate([np.ones(1, np.float32), *gain, *moved])
-        for k in range(0, len(flat), PART):
-            yield pa.RecordBatch.from_arrays([pa.array([k // PART], pa.int32()), pa.array([flat[k:k + PART].tobytes()], pa.binary())], names=["part", "sums"])
+        gain = flat(copy.met) - flat(met)
+        moved = gain * (flat(copy.weights) - flat(weights))
+        for k in range(0, len(gain), PART):
+            sums = np.concatenate([np.ones(1, np.float32), gain[k:k + PART], moved[k:k + PART]])
+            yield pa.RecordBatch.from_arrays([pa.array([k // PART], pa.int32()), pa.array([sums.tobytes()], pa.binary())], names=["part", "sums"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -195,15 +199,18 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Ne
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["part", "sums"])
 
     learnt = docs.select(F.col("text").cast("string").alias("text")).coalesce(sc.defaultParallelism).mapInArrow(train, "part int, sums binary")
-    rows = learnt.repartition("part").mapInArrow(add_up, "part int, sums binary").collect()
-    shared.unpersist()
-    if not rows:
-        return network
-    flat = np.concatenate([np.frombuffer(r.sums, np.float32) for r in sorted(rows, key=lambda r: r.part)])
-    sizes = [w.size for w in network.weights]
-    parts = np.split(flat[1:], np.cumsum(sizes * 2)[:-1])
-    gain, moved = ([p.reshape(w.shape) for p, w in zip(some, network.weights)] for some in (parts[:4], parts[4:]))
-    return Network(network.first, [w + m / np.maximum(g, 1e-20) for w, m, g in zip(network.weights, moved, gain)], [m + g / flat[0] for m, g in zip(network.met, gain)])
+    summed = store(learnt.repartition("part").mapInArrow(add_up, "part int, sums binary"), "learnt")
+    shared.destroy()
+    weights, met = flat(network.weights), flat(network.met)
+    for r in summed.toLocalIterator():  # the sums of all parts are larger than the network
+        copies, both = np.split(np.frombuffer(r.sums, np.float32), [1])
+        gain, moved = np.split(both, 2)
+        part = slice(r.part * PART, r.part * PART + len(gain))
+        weights[part] += moved / np.maximum(gain, 1e-20)
+        met[part] += gain / copies
+    cuts = np.cumsum([w.size for w in network.weights])[:-1]
+    shaped = lambda line: [x.reshape(w.shape) for x, w in zip(np.split(line, cuts), network.weights)]
+    return Network(network.first, shaped(weights), shaped(met))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from panelcast.llm import language_model, quality_model
@@ -83,6 +84,18 @@ def test_model_of_no_documents(spark):
     assert language_model.score_documents(spark.createDataFrame([(1, "new words")], docs.schema), model).first().log_likelihood < 0
 
 
+def test_rounds_pass_the_network_on_in_parts_and_free_it(spark, monkeypatch):
+    held, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: held.append(broadcast(self, value)) or held[-1])
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, blocking=False: held.remove(self) or destroy(self, blocking))
+    docs = spark.createDataFrame([(i, f"made up text {i % 3} of a few words") for i in range(20)], "doc_id long, text string").coalesce(1)
+    whole = language_model.train_masked_model(docs).network
+    assert not held
+    monkeypatch.setattr(language_model, "PART", 50)
+    for a, b in zip(whole.weights + whole.met, (parts := language_model.train_masked_model(docs).network).weights + parts.met):
+        assert np.allclose(a, b)
+
+
 def test_probabilities_of_all_words_add_up_to_one():
     vocabulary = language_model.Vocabulary.of(np.arange(100) * 32)
     network = language_model.Network.untrained(vocabulary.first, np.arange(133, 0, -1))
