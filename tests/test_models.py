@@ -34,6 +34,16 @@ def test_shared_vectors_change_no_forecast(spark):
         assert errors[t] == (pytest.approx(sum(abs(y - p) for y, p in known) / len(known)), len(known))
 
 
+def test_vectors_are_made_before_the_fits(spark):
+    rows = [(float(i), None if i % 5 == 0 else float("nan") if i % 5 == 1 else 3.0, i % 4 == 0, *[1.0] * 4) for i in range(40)]
+    df = spark.createDataFrame(rows, "a double, b double, late boolean, " + ", ".join(f"{t} double" for t in P.TARGETS)).repartition(4)
+    cached = lambda: {r.id(): r.numCachedPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before = cached()
+    with MD._prepared(df, ["a", "b"], F.col("late")) as (_, vectors, _):
+        assert [n for i, n in cached().items() if i not in before] == [4]
+        assert {r.features[1] for r in vectors.collect()} == {3.0}
+
+
 def test_both_modes_come_from_one_pass_over_the_players(spark, small_root):
     both = MD.train_serve_features(spark, small_root)
     assert both._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
