@@ -21,6 +21,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -151,7 +152,8 @@ class Aligner:
         """Ids of the words in ``data``, and the word that each belongs to.
 
         A call costs more than a short word, so many words share one where they stand as in a text: each starts
-        with white space, and the one before it ends without. The bytes of the ids tell where words end.
+        with white space, and the one before it ends without. The bytes of the ids tell where words end; if
+        they aren't those of the text, each word has a call of its own.
         """
         ids, owner, low, start, text = [], [], 0, 0, data.tobytes()
         stops = np.append(np.flatnonzero(~after_letter(data, ends)), len(ends) - 1)
@@ -160,8 +162,12 @@ class Aligner:
             high = min(high, int(stops[np.searchsorted(stops, low)])) + 1
             found = np.array(ids_of(text[start:ends[high - 1]].decode()), np.int64)
             at = start + np.cumsum(vocabulary.length[found])
+            of = low + np.minimum(np.searchsorted(ends[low:high], at), high - low - 1)
+            if high > low + 1 and not vocabulary.gives_back(found, np.zeros_like(found), data, np.array([start, ends[high - 1]]))[0]:
+                alone = [ids_of(text[s:e].decode()) for s, e in pairwise([start, *ends[low:high].tolist()])]
+                found, of = np.array([i for word in alone for i in word], np.int64), np.repeat(np.arange(low, high), [len(word) for word in alone])
             ids.append(found)
-            owner.append(low + np.minimum(np.searchsorted(ends[low:high], at), high - low - 1))
+            owner.append(of)
             low, start = high, int(ends[high - 1])
         return np.concatenate(ids), np.concatenate(owner)
 

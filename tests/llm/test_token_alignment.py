@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -66,6 +67,16 @@ def test_alignment_matches_a_plain_computation(spark, files, monkeypatch, shard,
         assert tuple(got[i])[1:] == want, TEXTS[i]
 
 
+def test_a_word_that_is_not_given_back_spoils_no_other(files):
+    aligner = token_alignment.Aligner(*files)
+    texts = pa.array(["plain words", "a▁b", "more of them", "x▁▁y and the rest"])
+    assert aligner.sound_texts(*aligner.words(texts)).tolist() == [True, False, True, False]
+    together = [aligner.groups[w] for w in aligner.words(texts)[0]]
+    aligner.forget()
+    alone = [aligner.groups[w] for t in texts for w in aligner.words(pa.array([t]))[0]]
+    assert together == alone
+
+
 def test_a_table_without_texts(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_tokens(empty, *files).count() == 0
