@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.panels import first_known, reduce_records
 from panelcast.functions.coerce import coerce_numeric
-from panelcast.sources.envelope import cell_status, numbers_as_text, record_array, without_quotes
+from panelcast.sources.envelope import cell_status, explode_feed, numbers_as_text, record_array, without_quotes
 
 
 def test_numbers_keep_their_spelling(spark):
@@ -48,3 +48,9 @@ def test_the_string_true_is_no_number(spark):
     values = spark.createDataFrame(row.r, "a string, b string")
     assert [tuple(x) for x in values.select(coerce_numeric("a"), coerce_numeric("b")).collect()] == [(1.0, None), (None, 0.0), (None, None)]
     assert values.select(without_quotes(F.col("b"))).first()[0] == "true"
+
+
+def test_a_lone_row_group_is_parsed_by_many_tasks(spark):
+    env = spark.range(400).select(F.col("id").alias("delivery_id"), F.lit(20240101).alias("date"), F.lit(0).alias("shard"), F.lit('[{"a": 1}, {"a": 2}]').alias("feed"))
+    tasks = explode_feed(env.coalesce(1), "feed", ["a"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 800
