@@ -196,3 +196,10 @@ def test_range_quantiles():
         q = rng.choice([0, 0.05, 0.25, 0.5, 0.95, 1], 200)
         want = [np.quantile(x[a:b], p) if b > a else np.nan for a, b, p in zip(lo, hi, q)]
         np.testing.assert_allclose(range_quantiles(x, lo, hi, q), want, atol=1e-12)
+
+
+def test_players_are_dealt_over_all_tasks(spark):
+    panel = spark.range(200).select(F.lit(D(2024, 1, 1)).alias("date"), F.col("id").alias("entity"), F.lit(1.0).alias("v"))
+    out = point_in_time(panel, panel.select("date", "entity"), "entity", [Feature("v", "sum", 3, 0.0)])
+    tasks = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 200
