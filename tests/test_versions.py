@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from panelcast.plans.network_inputs import CODES, input_pipeline
-from panelcast.sources.tables import input_state
+from panelcast.sources.tables import input_state, read_stored, session_setting
 from panelcast.sources.versions import VersionLog
 
 
@@ -56,3 +56,15 @@ def test_stages_learn_from_training_rows_and_load_again(spark):
     want = [[1, 0, 1, 0, 0, 1, 0.0, 0, 0], [1, 0, 0, 1, 1, 0, 1.0, 0, 0], [0, 1, 1, 0, 1, 0, 0.0, 0, 0], [0, 0, 0, 0, 0, 1, 1.0, 0, 0]]
     assert [r.features for r in loaded.transform(one).collect()] == want
     assert [r.features for r in pipeline.fit(two).transform(one).collect()] == want
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(60).select("id", F.col("id").alias("date")).coalesce(1).write.mode("overwrite").partitionBy("date").parquet(path)
+    spark.sparkContext.setJobGroup("listing", "")
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "32"):
+        assert read_stored(spark, path).count() == 60
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages if s) <= 8
